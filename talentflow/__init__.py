@@ -12,3 +12,11 @@ gates. Jobs that write data live in :mod:`talentflow.plans` and
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions used on executors (Arrow UDFs) travel with the job by
+# value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

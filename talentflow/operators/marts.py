@@ -178,10 +178,11 @@ class Marts:
                     .select("*", "e.skill_name", "e.skill_position").drop("e")
                     .withColumn("skill_sk", F.md5("skill_name")))
         bridge = exploded.select(*BRIDGE_COLUMNS)
-        lists = cur.select("posting_sk", F.transform(
+        empty = F.array().cast("array<struct<skill_sk:string,skill_name:string>>")
+        lists = cur.select("posting_sk", F.coalesce(F.transform(
             skill_elements(F.col("extracted_skills")),
             lambda e: F.struct(F.md5(e["skill_name"]).alias("skill_sk"), e["skill_name"].alias("skill_name"))
-        ).alias("skills"))
+        ), empty).alias("skills"))
         return cls(dim_company=dim_company(raw), dim_location=dim_location(raw), dim_date=dim_date(raw),
                    dim_skill=dim_skill(raw, taxonomy), fct_postings=postings.select(*FACT_COLUMNS),
                    fct_posting_skills=bridge, postings=postings, mentions=exploded, skill_lists=lists,
@@ -199,11 +200,12 @@ class Marts:
                                 "salary_max", "salary_midpoint", "skill_count", "description", "loaded_at",
                                 "company_name", "city", "state", "country")
         mentions = bridge.join(extra, "posting_sk", "left")
-        lists = (bridge.groupBy("posting_sk")
-                 .agg(F.array_sort(F.collect_list(F.struct("skill_position", "skill_sk", "skill_name"))).alias("l"))
-                 .select("posting_sk", F.transform("l", lambda e: F.struct(e["skill_sk"].alias("skill_sk"),
-                                                                           e["skill_name"].alias("skill_name")))
-                         .alias("skills")))
+        grouped = (bridge.groupBy("posting_sk")
+                   .agg(F.array_sort(F.collect_list(F.struct("skill_position", "skill_sk", "skill_name"))).alias("l")))
+        empty = F.array().cast("array<struct<skill_sk:string,skill_name:string>>")
+        lists = (fct.select("posting_sk").join(grouped, "posting_sk", "left")
+                 .select("posting_sk", F.coalesce(F.transform("l", lambda e: F.struct(
+                     e["skill_sk"].alias("skill_sk"), e["skill_name"].alias("skill_name"))), empty).alias("skills")))
         return cls(dim_company=tables["dim_company"], dim_location=tables["dim_location"],
                    dim_date=tables["dim_date"], dim_skill=tables["dim_skill"], fct_postings=fct,
                    fct_posting_skills=bridge, postings=postings, mentions=mentions, skill_lists=lists,
