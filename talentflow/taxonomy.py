@@ -49,6 +49,19 @@ DEFAULT_ENTRIES: tuple[tuple[str, str, str], ...] = (
     ("power bi", "bi", r"\bpower\s*bi\b"),
 )
 
+# Lower-case literals of which every match of a default pattern contains at
+# least one (skills not listed: the skill name itself). Used only as a cheap
+# pre-filter before the regular expression runs.
+DEFAULT_HINTS: dict[str, tuple[str, ...]] = {
+    "r": ("programming", "script", "package", "studio"),
+    "bash": ("bash", "shell"),
+    "postgresql": ("postgres",),
+    "aws": ("aws", "amazon web services"),
+    "gcp": ("gcp", "google cloud"),
+    "kubernetes": ("kubernetes", "k8s"),
+    "power bi": ("power",),
+}
+
 # Categories a skill dimension may carry: the twelve default categories plus
 # 'other' for skills outside the taxonomy.
 ACCEPTED_CATEGORIES: tuple[str, ...] = (
@@ -66,6 +79,7 @@ class Taxonomy:
     """An ordered list of (skill, category, pattern)."""
 
     entries: tuple[tuple[str, str, str], ...]
+    hints: dict[str, tuple[str, ...]] | None = None
 
     def __post_init__(self):
         if len(self.entries) > MAX_ENTRIES:
@@ -76,7 +90,8 @@ class Taxonomy:
 
     @classmethod
     def default(cls) -> "Taxonomy":
-        return cls(DEFAULT_ENTRIES)
+        hints = {s: DEFAULT_HINTS.get(s, (s,)) for s, _, _ in DEFAULT_ENTRIES}
+        return cls(DEFAULT_ENTRIES, hints)
 
     @classmethod
     def from_dataframe(cls, df: DataFrame, skill: str = "skill", category: str = "category",
@@ -112,9 +127,27 @@ class Taxonomy:
         """One boolean Column per entry: does the pattern occur in ``text``.
 
         Patterns run case-insensitively with Unicode word characters and
-        boundaries, as ``(?iU)`` gives Java regular expressions.
+        boundaries, as ``(?iU)`` gives Java regular expressions. With hints, a
+        pattern runs only on text whose case-folded form contains one of its
+        literals.
         """
-        return [text.rlike("(?iU)" + pattern) for _, _, pattern in self.entries]
+        if not self.hints:
+            return [text.rlike("(?iU)" + pattern) for _, _, pattern in self.entries]
+        # Case-insensitive matching also equates the long s, the dotless i and
+        # the dotted capital I with ASCII letters, which lower() keeps apart.
+        folded = F.translate(F.lower(F.translate(text, "\u0130", "I")), "\u017f\u0131", "si")
+        flags = []
+        for skill, _, pattern in self.entries:
+            literals = self.hints.get(skill)
+            regex = text.rlike("(?iU)" + pattern)
+            if not literals:
+                flags.append(regex)
+                continue
+            present = folded.contains(literals[0])
+            for lit in literals[1:]:
+                present = present | folded.contains(lit)
+            flags.append(present & regex)
+        return flags
 
     def tag(self, text: Column) -> Column:
         """Matched entries as ``array<struct<skill, category>>``, in taxonomy order.

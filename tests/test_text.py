@@ -90,3 +90,12 @@ def test_category_lookup(spark):
     t = Taxonomy.default()
     assert one(spark, lambda c: t.category_of(c, "other"), "power bi") == "bi"
     assert one(spark, lambda c: t.category_of(c, "other"), "excel") == "other"
+
+
+@pytest.mark.parametrize("text", [
+    "ſql and aırflow", "PYTHON İN SCRİPT", "R SCRİPT", "POWER BI", "Power BI", "Amazon Web Services",
+    "Google Cloud", "K8S", "Kubernetes", "shell", "POSTGRES", "apache\tkafka", "RStudio, R studio",
+])
+def test_hints_never_change_matches(spark, text):
+    from talentflow.taxonomy import DEFAULT_ENTRIES
+    assert tags(spark, text) == tags(spark, text, Taxonomy(DEFAULT_ENTRIES))
