@@ -46,8 +46,7 @@ def tag_skills(records: DataFrame, taxonomy: Taxonomy | None = None) -> DataFram
     """Skills and categories matched in the cleaned title and description."""
     taxonomy = taxonomy or Taxonomy.default()
     objects = with_clean_text(records.filter(V.is_object(F.col("record"))).select(*RECORD_KEY, "record"))
-    text = F.concat_ws(" ", "title", "description")
-    tagged = objects.select(*RECORD_KEY, taxonomy.tag(text).alias("tags"))
+    tagged = taxonomy.with_tags(objects, F.concat_ws(" ", "title", "description"))
     return tagged.select(*RECORD_KEY, F.col("tags.skill").alias("skills"),
                          F.col("tags.category").alias("categories"))
 
@@ -106,8 +105,9 @@ def normalize_records(valid: DataFrame, taxonomy: Taxonomy | None = None, keep=R
     rec = F.col("record")
     loc = location_columns(rec)
     when = posted_time_columns(rec)
-    cleaned = with_clean_text(valid.select(*keep, "record"))
-    skills = taxonomy.tag(F.concat_ws(" ", "title", "description")).getField("skill")
+    cleaned = taxonomy.with_tags(with_clean_text(valid.select(*keep, "record")),
+                                 F.concat_ws(" ", "title", "description"))
+    skills = F.col("tags").getField("skill")
     return cleaned.select(
         *keep,
         strip_ws(V.as_text(V.field(rec, "$.id"))).alias("source_id"),

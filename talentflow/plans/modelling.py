@@ -145,5 +145,5 @@ def approx_distinct_companies_by_skill(spark, root):
 def tag_skills_custom(spark, root):
     """Re-tag staged descriptions with the ``custom_skills`` taxonomy table."""
     custom = Taxonomy.from_dataframe(read_table(spark, root, "custom_skills"))
-    raw = staging(spark, root)
-    return raw.select("id", "source_id", custom.tag(F.col("description")).getField("skill").alias("skills"))
+    raw = staging(spark, root).select("id", "source_id", "description")
+    return custom.with_tags(raw, F.col("description")).select("id", "source_id", F.col("tags.skill").alias("skills"))

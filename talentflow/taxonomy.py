@@ -123,19 +123,24 @@ class Taxonomy:
         looked_up = F.try_element_at(F.create_map(*pairs), name) if pairs else F.lit(None).cast("string")
         return F.coalesce(looked_up, F.lit(default)) if default is not None else looked_up
 
-    def match_flags(self, text: Column) -> list[Column]:
+    @staticmethod
+    def fold(text: Column) -> Column:
+        """Lower-cased text with the letters that case-insensitive matching
+        equates with ASCII letters (long s, dotless i, dotted capital I)
+        mapped to them; lower() alone keeps those apart."""
+        return F.translate(F.lower(F.translate(text, "\u0130", "I")), "\u017f\u0131", "si")
+
+    def match_flags(self, text: Column, folded: Column | None = None) -> list[Column]:
         """One boolean Column per entry: does the pattern occur in ``text``.
 
         Patterns run case-insensitively with Unicode word characters and
         boundaries, as ``(?iU)`` gives Java regular expressions. With hints, a
-        pattern runs only on text whose case-folded form contains one of its
-        literals.
+        pattern runs only on text whose case-folded form (``folded``)
+        contains one of its literals.
         """
         if not self.hints:
             return [text.rlike("(?iU)" + pattern) for _, _, pattern in self.entries]
-        # Case-insensitive matching also equates the long s, the dotless i and
-        # the dotted capital I with ASCII letters, which lower() keeps apart.
-        folded = F.translate(F.lower(F.translate(text, "\u0130", "I")), "\u017f\u0131", "si")
+        folded = folded if folded is not None else self.fold(text)
         flags = []
         for skill, _, pattern in self.entries:
             literals = self.hints.get(skill)
@@ -149,13 +154,26 @@ class Taxonomy:
             flags.append(present & regex)
         return flags
 
-    def tag(self, text: Column) -> Column:
+    def tag(self, text: Column, folded: Column | None = None) -> Column:
         """Matched entries as ``array<struct<skill, category>>``, in taxonomy order.
 
-        Each pattern is evaluated once per row; null text gives an empty array.
+        Pass column references: the expression mentions ``text`` (and
+        ``folded``) once per entry. :meth:`with_tags` prepares both columns.
+        Null text gives an empty array.
         """
-        safe = F.coalesce(text, F.lit(""))
         hits = [F.when(flag, F.struct(F.lit(s).alias("skill"), F.lit(c).alias("category")))
-                for flag, (s, c, _) in zip(self.match_flags(safe), self.entries)]
+                for flag, (s, c, _) in zip(self.match_flags(text, folded), self.entries)]
         empty = F.array().cast("array<struct<skill:string,category:string>>")
-        return F.array_compact(F.array(*hits)) if hits else empty
+        return F.coalesce(F.array_compact(F.array(*hits)), empty) if hits else empty
+
+    def with_tags(self, df: DataFrame, text: Column, name: str = "tags") -> DataFrame:
+        """Add ``name``: the matched entries of ``text``.
+
+        The text and its case-folded form are materialised as columns in a
+        projection of their own first, so the per-entry tests read columns
+        instead of re-deriving the text for every entry.
+        """
+        staged = df.withColumn("_tag_text", F.coalesce(text, F.lit(""))).withColumn(
+            "_tag_folded", self.fold(F.col("_tag_text")))
+        return staged.withColumn(name, self.tag(F.col("_tag_text"), F.col("_tag_folded"))).drop(
+            "_tag_text", "_tag_folded")
