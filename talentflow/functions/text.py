@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +85,22 @@ def clean_html(col: Column) -> Column:
     return collapse_ws(unescape_html(detagged))
 
 
+def with_clean_html(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add one cleaned column per entry of ``columns`` (name -> raw text).
+
+    Same result as :func:`clean_html`, computed in stages that are separate
+    projections: raw text, then tag-stripped text (read several times by the
+    decoding step), then decoded and collapsed text. Each stage reads the
+    previous one as a column instead of re-deriving it.
+    """
+    raw = {f"_raw_{n}": F.coalesce(c, F.lit("")) for n, c in columns.items()}
+    staged = df.withColumns(raw)
+    staged = staged.withColumns({f"_det_{n}": F.regexp_replace(F.col(f"_raw_{n}"), "<[^>]+>", " ")
+                                 for n in columns})
+    staged = staged.withColumns({n: collapse_ws(unescape_html(F.col(f"_det_{n}"))) for n in columns})
+    return staged.drop(*[f"_raw_{n}" for n in columns], *[f"_det_{n}" for n in columns])
+
+
 def normalize_spaces(col: Column) -> Column:
     """Lower-case, white-space runs made one space, trimmed."""
     return collapse_ws(F.lower(col))

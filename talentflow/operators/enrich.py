@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions import variant as V
 from talentflow.functions.isotime import iso_wall_clock
-from talentflow.functions.text import clean_html, strip_ws
+from talentflow.functions.text import clean_html, strip_ws, with_clean_html
 from talentflow.sources.landed import RECORD_KEY
 from talentflow.taxonomy import Taxonomy
 
@@ -89,8 +89,9 @@ def with_clean_text(df: DataFrame, record_col: str = "record") -> DataFrame:
     reused by tagging (the optimizer does not inline non-trivial expressions
     that are referenced twice).
     """
-    cols = cleaned_text_columns(F.col(record_col))
-    return df.withColumns(cols)
+    rec = F.col(record_col)
+    return with_clean_html(df, {"title": V.as_text(V.field(rec, "$.title")), "company": _company_text(rec),
+                                "description": V.as_text(V.field(rec, "$.description"))})
 
 
 def normalize_records(valid: DataFrame, taxonomy: Taxonomy | None = None, keep=RECORD_KEY) -> DataFrame:

@@ -35,26 +35,34 @@ def validate_records(records: DataFrame, record_col: str = "record") -> DataFram
     white space, NULL when there is no id.
     """
     rec = F.col(record_col)
-    obj = V.is_object(rec)
-    id_text = V.as_text(V.field(rec, "$.id"))
     title = V.field(rec, "$.title")
     company = V.field(rec, "$.company")
-    name_text = V.as_text(V.field(company, "$.display_name"))
-    created = V.string_or_null(V.field(rec, "$.created"))
+    # The fields each rule reads, extracted once as columns of their own
+    # projection; the rules below read them several times.
+    fields = records.withColumns({
+        "_obj": V.is_object(rec),
+        "_id": V.as_text(V.field(rec, "$.id")),
+        "_title": F.when(V.is_string(title), V.string_or_null(title)),
+        "_company_obj": V.is_object(company),
+        "_name": V.as_text(V.field(company, "$.display_name")),
+        "_created": V.string_or_null(V.field(rec, "$.created")),
+    })
+    created = F.col("_created")
     reasons = F.array_compact(F.array(
-        F.when(_blank(id_text), F.lit(REASON_ID)),
-        F.when(~V.is_string(title) | _blank(V.string_or_null(title)), F.lit(REASON_TITLE)),
-        F.when(~V.is_object(company), F.lit(REASON_COMPANY))
-         .when(_blank(name_text), F.lit(REASON_COMPANY_NAME)),
+        F.when(_blank(F.col("_id")), F.lit(REASON_ID)),
+        F.when(_blank(F.col("_title")), F.lit(REASON_TITLE)),
+        F.when(~F.col("_company_obj"), F.lit(REASON_COMPANY))
+         .when(_blank(F.col("_name")), F.lit(REASON_COMPANY_NAME)),
         F.when(_blank(created), F.lit(REASON_CREATED))
          .when(iso_wall_clock(created).isNull(),
                F.concat(F.lit(REASON_DATE_PREFIX), created, F.lit("'"))),
     ))
-    failure_reasons = F.when(obj, reasons).otherwise(F.array(F.lit(REASON_NOT_OBJECT)))
-    return (records
-            .withColumn("source_id", F.when(obj, strip_ws(id_text)))
+    failure_reasons = F.when(F.col("_obj"), reasons).otherwise(F.array(F.lit(REASON_NOT_OBJECT)))
+    return (fields
+            .withColumn("source_id", F.when(F.col("_obj"), strip_ws(F.col("_id"))))
             .withColumn("failure_reasons", failure_reasons)
-            .withColumn("is_valid", F.size("failure_reasons") == 0))
+            .withColumn("is_valid", F.size("failure_reasons") == 0)
+            .drop("_obj", "_id", "_title", "_company_obj", "_name", "_created"))
 
 
 def validation_result(records: DataFrame) -> DataFrame:

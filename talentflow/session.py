@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every talentflow job expects: UTC wall clock, AQE for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast conversion
-# behind its size check), ANSI semantics.
+# behind its size check), ANSI semantics. Landed JSON and posting text cost
+# much CPU per byte (parsing, regexes), so coalesced partitions may be as
+# small as 256 KiB; on large inputs partitions are far bigger anyway.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
