@@ -67,26 +67,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         spread = (both.join(labels.withColumnRenamed("v", "src"), "src")
                   .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("incoming")))
         stepped = (labels.join(spread, "v", "left")
-                   .select("v", F.least("label", F.coalesce("incoming", "label")).alias("label")))
+                   .select("v", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("incoming", "label")).alias("label")))
         parent = stepped.select(F.col("v").alias("label"), F.col("label").alias("grand"))
+        # Each round's labels are written to the shared folder, which also
+        # cuts the lineage; the change test reads them back, not recomputes.
         jumped = (stepped.join(parent, "label", "left")
-                  .select("v", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .select("v", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("v", "label")
+        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
 
 
 def duplicate_posting_clusters(postings: DataFrame, min_description: int = 200) -> DataFrame:
     """Clusters of postings linked by (normalised title, company) or by an
     identical description of at least ``min_description`` characters."""
-    by_title = (postings.select("source_id", title_norm(F.col("title")).alias("t"), "company_sk")
-                .filter(F.col("company_sk").isNotNull() & (F.col("t") != "")))
-    desc = collapse_ws(F.col("description"))
-    by_desc = (postings.select("source_id", desc.alias("d"))
-               .filter(F.length("d") >= min_description)
+    shared_dir(postings.sparkSession)
+    # The link keys of every posting, computed once: both key kinds read them.
+    keys = postings.select("source_id", title_norm(F.col("title")).alias("t"), "company_sk",
+                           collapse_ws(F.col("description")).alias("d")).checkpoint()
+    by_title = keys.select("source_id", "t", "company_sk").filter(F.col("company_sk").isNotNull() & (F.col("t") != ""))
+    by_desc = (keys.select("source_id", "d").filter(F.length("d") >= min_description)
                .select("source_id", F.sha2("d", 256).alias("d_hash"), "d"))
     edges = _star_edges(by_title, ["t", "company_sk"]).unionByName(_star_edges(by_desc, ["d_hash", "d"]))
     labels = connected_components(edges)
