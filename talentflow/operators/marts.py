@@ -2,16 +2,17 @@
 
 Dimension keys are MD5 hashes of normalised natural keys, so the fact and the
 bridge compute their foreign keys in place and never join a dimension. The
-current version of each posting is picked by one map-side-combined
-aggregation; fact, bridge and the internal ``postings`` / ``mentions`` frames
-all derive from it by projection and explode.
+current version of each posting is picked by one top-1-per-key ranking, which
+is limited per partition before its shuffle; fact, bridge and the internal
+``postings`` / ``mentions`` frames all derive from it by projection and
+explode.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.text import initcap_words, normalize_name
@@ -122,10 +123,12 @@ def current_postings(raw: DataFrame) -> DataFrame:
     """The current version of each posting (greatest loaded_at, then batch id)
     with its fact columns plus the normalised names and skills it carries."""
     stg = stg_postings(raw)
-    latest = (stg.groupBy("source_id")
-              .agg(F.max_by(F.struct(*[c for c in STG_COLUMNS if c != "source_id"]),
-                            F.struct("loaded_at", "batch_id")).alias("p"))
-              .select("source_id", "p.*"))
+    # Top-1 per source_id as a ranking filter: the optimizer keeps only the
+    # columns a query uses (no description scan for skill reports) and plans a
+    # per-partition group limit before the shuffle, so a source_id with many
+    # versions sends at most one row per map task.
+    newest = Window.partitionBy("source_id").orderBy(F.desc("loaded_at"), F.desc("batch_id"))
+    latest = stg.withColumn("_version", F.row_number().over(newest)).filter(F.col("_version") == 1).drop("_version")
     city, state, country = location_parts(F.col("city"), F.col("state"), F.col("country"))
     both = F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
     midpoint = F.when(both, ((F.col("salary_min") + F.col("salary_max")) / 2).cast("decimal(14,3)"))
