@@ -52,14 +52,15 @@ def top_skills(marts: Marts, limit: int = 15) -> DataFrame:
             .limit(limit))
 
 
-def category_demand(marts: Marts) -> DataFrame:
-    """Per category: distinct skills, mentions, mean midpoint per mention (2 dp)."""
+def category_demand(marts: Marts, decimals: int = 2) -> DataFrame:
+    """Per category: distinct skills, mentions, mean midpoint per mention
+    (``decimals`` places, 2 by default; 0 for a console summary)."""
     m = marts.mentions.select(marts.taxonomy.category_of(F.col("skill_name"), "other").alias("skill_category"),
                               "skill_name", "salary_midpoint")
     return (m.groupBy("skill_category")
             .agg(F.count_distinct("skill_name").alias("unique_skills_tracked"),
                  F.count(F.lit(1)).alias("total_skill_mentions"),
-                 _round_dec(F.avg("salary_midpoint"), 2, 18).alias("avg_category_salary")))
+                 _round_dec(F.avg("salary_midpoint"), decimals, 18).alias("avg_category_salary")))
 
 
 def category_metrics(marts: Marts) -> DataFrame:
@@ -178,11 +179,14 @@ def company_search(board: DataFrame, q: str = "") -> DataFrame:
     return board.filter(hit)
 
 
-def geographic_demand(marts: Marts, limit: int = 10) -> DataFrame:
-    return (marts.postings.groupBy("city", "state", "country")
+def geographic_demand(marts: Marts, limit: int = 10,
+                      keys: tuple[str, ...] = ("city", "state", "country")) -> DataFrame:
+    """Postings and mean midpoint per normalised place ('unknown' kept), by
+    (city, state, country) or any subset such as (city, country)."""
+    return (marts.postings.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("total_postings"), F.avg("salary_midpoint").alias("mid"))
-            .select("city", "state", "country", "total_postings", _round_dec(F.col("mid"), 0, 16).alias("avg_salary"))
-            .orderBy(F.desc("total_postings"), "city", "state", "country")
+            .select(*keys, "total_postings", _round_dec(F.col("mid"), 0, 16).alias("avg_salary"))
+            .orderBy(F.desc("total_postings"), *keys)
             .limit(limit))
 
 

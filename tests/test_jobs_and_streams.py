@@ -70,3 +70,28 @@ def test_ledger_keeps_one_row_per_run(spark, sf001):
 def test_daily_run_steps(spark, sf001):
     steps = [r["step"] for r in jobs.scheduled_daily_run(spark, sf001).collect()]
     assert steps == ["ingest", "build_marts", "data_tests", "audit"]
+
+
+def test_stream_restart_from_checkpoint(spark, sf001, workdir):
+    from talentflow.plans.ingest import INGESTED_COLUMNS, ingest_pages
+    from talentflow.sources.layout import layout_over
+    from talentflow.streaming import landed_stream as S
+    pages = spark.read.parquet(os.path.join(sf001, "landed_pages.parquet"))
+    cut = pages.agg(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).first()[0]
+    early = pages.filter(F.unix_micros("fetched_at") <= cut)
+    late = pages.filter(F.unix_micros("fetched_at") > cut)
+    source = os.path.join(workdir, "landing")
+    early.coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    layout = layout_over(spark, sf001, os.path.join(workdir, "stream"))
+    checkpoint = os.path.join(workdir, "checkpoint")
+    S.run_ingest_stream(spark, S.landed_stream(spark, source + "/*", pages.schema), layout, checkpoint)
+    first = spark.read.parquet(layout.staging_batches).count()
+    late.coalesce(1).write.parquet(os.path.join(source, "part=2"))
+    S.run_ingest_stream(spark, S.landed_stream(spark, source + "/*", pages.schema), layout, checkpoint)
+    streamed = spark.read.parquet(layout.staging_batches).select(*INGESTED_COLUMNS)
+    batch = ingest_pages(spark, layout_over(spark, sf001, os.path.join(workdir, "batch")), pages).rows
+    cols = ("source_id", "title", "posted_date", "extracted_skills")
+    assert 0 < first < streamed.count()
+    assert _set(streamed, cols) == _set(batch, cols)
+    runs = layout.runs(spark).filter(F.col("run_id").startswith("stream-")).collect()
+    assert len(runs) == 2 and all(r["status"] == "SUCCESS" for r in runs)

@@ -149,3 +149,17 @@ def test_file_rollups(spark, folder):
     assert {r[0]: r[1] for r in landing.failure_reason_counts(spark, folder).collect()} == counts
     q = landing.quarantine_bad_records(spark, folder).collect()
     assert len(q) == sum(1 for _, rec in recs if reasons_of(rec))
+
+
+def test_adhoc_sql_and_variants(spark, folder):
+    from talentflow.operators import reports as R
+    from talentflow.sources.views import register_views, run_sql
+    m = modelling.marts_of(spark, folder)
+    names = register_views(spark, {"raw_postings": modelling.staging(spark, folder)}, m)
+    assert "fct_postings" in names and "raw_postings" in names
+    n = run_sql(spark, "SELECT count(*) AS n FROM fct_postings WHERE skill_count >= :k", {"k": 2}).first()["n"]
+    assert n == m.fct_postings.filter("skill_count >= 2").count()
+    by_city = R.geographic_demand(m, keys=("city", "country")).collect()
+    assert len(by_city) == 10 and set(by_city[0].asDict()) == {"city", "country", "total_postings", "avg_salary"}
+    whole = {r[0]: r[3] for r in R.category_demand(m, decimals=0).collect()}
+    assert all(v is None or v == v.to_integral_value() for v in whole.values())
