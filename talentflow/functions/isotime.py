@@ -40,3 +40,15 @@ def iso_wall_clock(text: Column) -> Column:
     stamp = F.try_make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), hour, minute,
                                  second.cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(shaped & in_range, stamp)
+
+
+def iso_date(text: Column) -> Column:
+    """Calendar date written in ``text`` (NULL unless the text is valid)."""
+    normal = F.replace(text, F.lit("Z"), F.lit("+00:00"))
+    day = F.try_to_date(F.concat_ws("-", _group(normal, 1), _group(normal, 2), _group(normal, 3)), "yyyy-MM-dd")
+    return F.when(iso_wall_clock(text).isNotNull(), day)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions import variant as V
-from talentflow.functions.isotime import iso_wall_clock
+from talentflow.functions.isotime import iso_date, iso_wall_clock
 from talentflow.functions.text import clean_html, strip_ws, with_clean_html
 from talentflow.sources.landed import RECORD_KEY
 from talentflow.taxonomy import Taxonomy
@@ -73,8 +73,8 @@ def parse_location(records: DataFrame) -> DataFrame:
 
 
 def posted_time_columns(rec: Column) -> dict[str, Column]:
-    stamp = iso_wall_clock(V.string_or_null(V.field(rec, "$.created")))
-    return {"posted_date": stamp, "date_id": F.to_date(stamp)}
+    created = V.string_or_null(V.field(rec, "$.created"))
+    return {"posted_date": iso_wall_clock(created), "date_id": iso_date(created)}
 
 
 def normalize_posted_time(valid: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def ingest_pages(spark: SparkSession, layout: Layout, pages: DataFrame, taxonomy
                                                                  "page_number", "position"))
                 .withColumn("arrival", F.struct(*L.ARRIVAL_ORDER)))
         base = staged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base"))
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded_at = dt.datetime.now(dt.timezone.utc)
         sinks.append_staging_batch(rows, layout, run_id, loaded_at, base)
         written = layout.batch(spark, run_id)
         counters = _counters(validated, written.count())

@@ -14,7 +14,7 @@ COUNTERS = ("records_fetched", "records_passed", "records_failed", "records_dupe
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _append_event(spark: SparkSession, layout: Layout, row: dict) -> None:

@@ -127,3 +127,26 @@ def test_salaries_and_company_text(make_pages):
     assert float(rows[0]["salary_min"]) == 2.68 and rows[0]["salary_max"] is None
     assert rows[0]["company"] == "Acme & Co"
     assert rows[1]["salary_min"] is None and float(rows[1]["salary_max"]) == 40000.0
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark, make_pages):
+    from talentflow.operators import observe as O
+    recs = [good(created="2026-10-01T23:30:00-05:00"), good(created="2026-10-02T00:30:00+09:00")]
+    pages = make_pages([("a.json", {"results": recs})])
+    runs = spark.createDataFrame([("r", dt.datetime(2026, 10, 1, 23, 30, tzinfo=dt.timezone.utc))],
+                                 "run_id string, started_at timestamp")
+
+    def observe():
+        v = VAL.validate_records(L.scan_landed_records(pages)).filter("is_valid")
+        dates = [r["date_id"] for r in enrich.normalize_posted_time(v).orderBy("position").collect()]
+        day = O.recent_runs(runs.withColumn("status", F.lit("SUCCESS"))).first()["run_date"]
+        return dates, day
+
+    from pyspark.sql import functions as F
+    before = observe()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = observe()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == ([dt.date(2026, 10, 1), dt.date(2026, 10, 2)], dt.date(2026, 10, 1))
