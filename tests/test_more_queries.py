@@ -163,3 +163,15 @@ def test_adhoc_sql_and_variants(spark, folder):
     assert len(by_city) == 10 and set(by_city[0].asDict()) == {"city", "country", "total_postings", "avg_salary"}
     whole = {r[0]: r[3] for r in R.category_demand(m, decimals=0).collect()}
     assert all(v is None or v == v.to_integral_value() for v in whole.values())
+
+
+def test_suite_equals_single_checks(spark, folder):
+    as_of = dt.datetime(2026, 2, 20, 8, 0, 0)
+    suite = [tuple(r)[1:] for r in monitoring.quality_check_suite(spark, folder, as_of=as_of).collect()]
+    singles = []
+    for fn in (monitoring.staging_freshness_check, monitoring.marts_freshness_check):
+        singles += [tuple(r) for r in fn(spark, folder, as_of=as_of).collect()]
+    for fn in (monitoring.quarantine_rate_check, monitoring.volume_anomaly_check, monitoring.zero_skills_rate_check,
+               monitoring.column_completeness_checks, monitoring.referential_integrity_checks):
+        singles += [tuple(r) for r in fn(spark, folder).collect()]
+    assert suite == singles
