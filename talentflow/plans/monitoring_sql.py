@@ -126,3 +126,53 @@ WHERE skill_category IS NOT NULL AND skill_category NOT IN
    'cloud', 'platform', 'iac', 'tool', 'bi', 'other')
 GROUP BY skill_category
 """
+
+_TESTED_TABLES = """,
+stg_t AS (SELECT id AS posting_sk, source_id, title FROM raw_postings WHERE source_id IS NOT NULL AND title IS NOT NULL),
+dim_date_t AS (SELECT DISTINCT date_id FROM raw_postings WHERE date_id IS NOT NULL)
+"""
+
+NOT_NULL_TEST_FAILURES_SQL = MARTS_CTE + _TESTED_TABLES + """
+SELECT 'stg_postings' AS table_name, 'posting_sk' AS column_name, count(*) FILTER (WHERE posting_sk IS NULL) AS failures FROM stg_t
+UNION ALL SELECT 'stg_postings', 'source_id', count(*) FILTER (WHERE source_id IS NULL) FROM stg_t
+UNION ALL SELECT 'stg_postings', 'title', count(*) FILTER (WHERE title IS NULL) FROM stg_t
+UNION ALL SELECT 'dim_date', 'date_id', count(*) FILTER (WHERE date_id IS NULL) FROM dim_date_t
+UNION ALL SELECT 'dim_company', 'company_sk', count(*) FILTER (WHERE company_sk IS NULL) FROM dim_company
+UNION ALL SELECT 'dim_company', 'company_name', count(*) FILTER (WHERE company_name IS NULL) FROM dim_company
+UNION ALL SELECT 'dim_location', 'location_sk', count(*) FILTER (WHERE location_sk IS NULL) FROM dim_location
+UNION ALL SELECT 'dim_skill', 'skill_sk', count(*) FILTER (WHERE skill_sk IS NULL) FROM dim_skill
+UNION ALL SELECT 'dim_skill', 'skill_name', count(*) FILTER (WHERE skill_name IS NULL) FROM dim_skill
+UNION ALL SELECT 'dim_skill', 'skill_category', count(*) FILTER (WHERE skill_category IS NULL) FROM dim_skill
+UNION ALL SELECT 'fct_postings', 'posting_sk', count(*) FILTER (WHERE posting_sk IS NULL) FROM fct
+UNION ALL SELECT 'fct_postings', 'source_id', count(*) FILTER (WHERE source_id IS NULL) FROM fct
+UNION ALL SELECT 'fct_postings', 'skill_count', count(*) FILTER (WHERE skill_count IS NULL) FROM fct
+UNION ALL SELECT 'fct_posting_skills', 'posting_sk', count(*) FILTER (WHERE posting_sk IS NULL) FROM bridge
+UNION ALL SELECT 'fct_posting_skills', 'skill_sk', count(*) FILTER (WHERE skill_sk IS NULL) FROM bridge
+UNION ALL SELECT 'raw_postings', 'id', count(*) FILTER (WHERE id IS NULL) FROM raw_postings
+UNION ALL SELECT 'raw_postings', 'source_id', count(*) FILTER (WHERE source_id IS NULL) FROM raw_postings
+UNION ALL SELECT 'raw_postings', 'pull_batch_id', count(*) FILTER (WHERE pull_batch_id IS NULL) FROM raw_postings
+UNION ALL SELECT 'raw_postings', 'title', count(*) FILTER (WHERE title IS NULL) FROM raw_postings
+UNION ALL SELECT 'pipeline_runs', 'run_id', count(*) FILTER (WHERE run_id IS NULL) FROM pipeline_runs
+UNION ALL SELECT 'pipeline_runs', 'status', count(*) FILTER (WHERE status IS NULL) FROM pipeline_runs
+"""
+
+
+def _dupes(table: str, source: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+            f"(SELECT count(*) FROM (SELECT {col} FROM {source} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1)) AS failures")
+
+
+UNIQUE_TEST_FAILURES_SQL = MARTS_CTE + _TESTED_TABLES + "\nUNION ALL ".join([
+    _dupes("stg_postings", "stg_t", "posting_sk"), _dupes("dim_date", "dim_date_t", "date_id"),
+    _dupes("dim_company", "dim_company", "company_sk"), _dupes("dim_location", "dim_location", "location_sk"),
+    _dupes("dim_skill", "dim_skill", "skill_sk"), _dupes("fct_postings", "fct", "posting_sk"),
+    _dupes("raw_postings", "raw_postings", "id"), _dupes("pipeline_runs", "pipeline_runs", "run_id")])
+
+RELATIONSHIP_TEST_FAILURES_SQL = MARTS_CTE + """
+SELECT 'fct_posting_skills' AS table_name, 'posting_sk' AS column_name, 'fct_postings' AS parent_table,
+       (SELECT count(*) FROM bridge WHERE posting_sk IS NOT NULL AND posting_sk NOT IN (SELECT posting_sk FROM fct)) AS failures
+UNION ALL
+SELECT 'fct_posting_skills', 'skill_sk', 'dim_skill',
+       (SELECT count(*) FROM bridge WHERE skill_sk IS NOT NULL AND skill_sk NOT IN (SELECT skill_sk FROM dim_skill))
+"""
