@@ -39,3 +39,14 @@ def latest_posting_version(raw: DataFrame) -> DataFrame:
     return (raw.groupBy("source_id")
             .agg(chosen.alias("c"), F.count(F.lit(1)).alias("versions"))
             .select("source_id", "c.id", "c.pull_batch_id", "c.loaded_at", "versions"))
+
+
+def repost_latency(raw: DataFrame) -> DataFrame:
+    """Postings staged more than once: how many versions, the first and last
+    load times, days between them, and whether the title changed."""
+    seconds = F.unix_micros(F.max("loaded_at")) - F.unix_micros(F.min("loaded_at"))
+    return (raw.groupBy("source_id")
+            .agg(F.count(F.lit(1)).alias("versions"), F.min("loaded_at").alias("first_loaded_at"),
+                 F.max("loaded_at").alias("last_loaded_at"), (seconds / F.lit(86400e6)).alias("days_between"),
+                 (F.count_distinct("title") > 1).alias("title_changed"))
+            .filter(F.col("versions") >= 2))

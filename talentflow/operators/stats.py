@@ -106,3 +106,20 @@ def approx_distinct_companies_by_skill(marts: Marts, rsd: float = 0.01) -> DataF
             .select("skill_name", "postings",
                     F.when(F.col("estimate") < EXACT_BELOW, F.coalesce("exact", F.lit(0)))
                     .otherwise(F.col("estimate")).cast("bigint").alias("companies")))
+
+
+def salary_trend_by_skill(marts: Marts) -> DataFrame:
+    """Median posting midpoint per skill and posting month, with the change
+    from the skill's previous month that has salaries. Each posting counts
+    once per skill; postings without a midpoint or a posting date are left
+    out."""
+    month = F.date_format("date_id", "yyyy-MM")
+    per = (marts.mentions.filter(F.col("salary_midpoint").isNotNull() & F.col("date_id").isNotNull())
+           .select("skill_name", month.alias("year_month"), "posting_sk",
+                   F.col("salary_midpoint").cast("double").alias("mid")).distinct()
+           .groupBy("skill_name", "year_month")
+           .agg(F.count(F.lit(1)).alias("n"), F.percentile("mid", 0.5).alias("median_midpoint")))
+    # One row per (skill, month): the window holds a skill's months only.
+    prev = F.lag("median_midpoint").over(Window.partitionBy("skill_name").orderBy("year_month"))
+    return per.select("skill_name", "year_month", "n", "median_midpoint", prev.alias("prev_median"),
+                      (F.col("median_midpoint") - prev).alias("change"))

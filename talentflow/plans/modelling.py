@@ -147,3 +147,11 @@ def tag_skills_custom(spark, root):
     custom = Taxonomy.from_dataframe(read_table(spark, root, "custom_skills"))
     raw = staging(spark, root).select("id", "source_id", "description")
     return custom.with_tags(raw, F.col("description")).select("id", "source_id", F.col("tags.skill").alias("skills"))
+
+
+def salary_trend_by_skill(spark, root):
+    return S.salary_trend_by_skill(marts_of(spark, root))
+
+
+def repost_latency(spark, root):
+    return dedup.repost_latency(staging(spark, root))

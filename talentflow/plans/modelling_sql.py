@@ -272,3 +272,23 @@ tot AS (SELECT dl.country, count(*) AS country_postings FROM fct f JOIN dim_loca
 SELECT country, skill_name, postings, country_postings, postings * 100.0 / country_postings AS share_pct
 FROM per JOIN tot USING (country)
 """
+
+SALARY_TREND_BY_SKILL_SQL = MARTS_CTE + """,
+per AS (SELECT DISTINCT b.skill_name, strftime(b.date_id, '%Y-%m') AS year_month, b.posting_sk,
+               CAST(f.salary_midpoint AS DOUBLE) AS mid
+        FROM bridge b JOIN fct f ON f.posting_sk = b.posting_sk
+        WHERE f.salary_midpoint IS NOT NULL AND b.date_id IS NOT NULL),
+m AS (SELECT skill_name, year_month, count(*) AS n, quantile_cont(mid, 0.5) AS median_midpoint
+      FROM per GROUP BY 1, 2)
+SELECT skill_name, year_month, n, median_midpoint,
+       lag(median_midpoint) OVER (PARTITION BY skill_name ORDER BY year_month) AS prev_median,
+       median_midpoint - lag(median_midpoint) OVER (PARTITION BY skill_name ORDER BY year_month) AS change
+FROM m
+"""
+
+REPOST_LATENCY_SQL = """
+SELECT source_id, count(*) AS versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       (epoch_us(max(loaded_at)) - epoch_us(min(loaded_at))) / 86400e6 AS days_between,
+       count(DISTINCT title) > 1 AS title_changed
+FROM raw_postings GROUP BY source_id HAVING count(*) >= 2
+"""
