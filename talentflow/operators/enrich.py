@@ -11,35 +11,29 @@ from pyspark.sql import functions as F
 
 from talentflow.functions import variant as V
 from talentflow.functions.isotime import iso_date, iso_wall_clock
-from talentflow.functions.text import clean_html, strip_ws, with_clean_html
+from talentflow.functions.text import strip_ws, with_clean_html
 from talentflow.sources.landed import RECORD_KEY
 from talentflow.taxonomy import Taxonomy
 
-# Staging columns produced for one record, in table order.
-STAGING_FIELDS = ("source_id", "title", "company", "location_raw", "city", "state", "country",
-                  "posted_date", "date_id", "salary_min", "salary_max", "description",
-                  "extracted_skills")
-
-
 def _company_text(rec: Column) -> Column:
     company = V.field(rec, "$.company")
     return F.when(V.is_object(company), V.as_text(V.field(company, "$.display_name"))).otherwise(V.as_text(company))
 
 
-def cleaned_text_columns(rec: Column) -> dict[str, Column]:
-    """Plain-text title, employer name and description of a record."""
+def raw_text_columns(rec: Column) -> dict[str, Column]:
+    """Title, employer name and description of a record as text, before
+    cleaning (JSON text for non-string values, NULL when absent)."""
     return {
-        "title": clean_html(V.as_text(V.field(rec, "$.title"))),
-        "company": clean_html(_company_text(rec)),
-        "description": clean_html(V.as_text(V.field(rec, "$.description"))),
+        "title": V.as_text(V.field(rec, "$.title")),
+        "company": _company_text(rec),
+        "description": V.as_text(V.field(rec, "$.description")),
     }
 
 
 def clean_html_text(records: DataFrame) -> DataFrame:
     """Cleaned title, company and description of every object record."""
-    objects = records.filter(V.is_object(F.col("record")))
-    cols = cleaned_text_columns(F.col("record"))
-    return objects.select(*RECORD_KEY, *[c.alias(n) for n, c in cols.items()])
+    objects = records.filter(V.is_object(F.col("record"))).select(*RECORD_KEY, "record")
+    return with_clean_text(objects).select(*RECORD_KEY, "title", "company", "description")
 
 
 def tag_skills(records: DataFrame, taxonomy: Taxonomy | None = None) -> DataFrame:
@@ -89,9 +83,7 @@ def with_clean_text(df: DataFrame, record_col: str = "record") -> DataFrame:
     reused by tagging (the optimizer does not inline non-trivial expressions
     that are referenced twice).
     """
-    rec = F.col(record_col)
-    return with_clean_html(df, {"title": V.as_text(V.field(rec, "$.title")), "company": _company_text(rec),
-                                "description": V.as_text(V.field(rec, "$.description"))})
+    return with_clean_html(df, raw_text_columns(F.col(record_col)))
 
 
 def normalize_records(valid: DataFrame, taxonomy: Taxonomy | None = None, keep=RECORD_KEY) -> DataFrame:
