@@ -95,3 +95,33 @@ def test_stream_restart_from_checkpoint(spark, sf001, workdir):
     assert _set(streamed, cols) == _set(batch, cols)
     runs = layout.runs(spark).filter(F.col("run_id").startswith("stream-")).collect()
     assert len(runs) == 2 and all(r["status"] == "SUCCESS" for r in runs)
+
+
+def test_raw_store_replaces_only_relanded_keys(spark, workdir):
+    import datetime as dt
+    from talentflow.sources.sinks import store_raw_landings
+    path = os.path.join(workdir, "raw")
+    schema = "pull_date date, query_slug string, country_code string, page_number int, fetched_at timestamp, body string"
+    day = dt.date(2026, 1, 5)
+    first = [(day, "data-engineer", "gb", 1, dt.datetime(2026, 1, 5, 8), "old"),
+             (day, "data-engineer", "gb", 2, dt.datetime(2026, 1, 5, 8), "other page")]
+    store_raw_landings(spark.createDataFrame(first, schema), path)
+    store_raw_landings(spark.createDataFrame([(day, "data-engineer", "gb", 1, dt.datetime(2026, 1, 6, 8), "new")],
+                                             schema), path)
+    stored = {(r["page_number"], r["body"]) for r in spark.read.schema(
+        "fetched_at timestamp, body string, pull_date date, query_slug string, country_code string, page_number int"
+    ).parquet(path).collect()}
+    assert stored == {(1, "new"), (2, "other page")}
+
+
+def test_quarantine_writes_only_files_with_rejects(spark, make_pages, workdir):
+    from talentflow.operators import validate as VAL
+    from talentflow.sources import landed as L
+    from talentflow.sources.layout import Layout
+    from talentflow.sources.sinks import write_quarantine
+    good = {"id": "1", "title": "t", "company": {"display_name": "c"}, "created": "2026-01-01"}
+    pages = make_pages([("clean.json", {"results": [good]}), ("dirty.json", {"results": [good, {"id": None}]})])
+    layout = Layout(root=workdir)
+    write_quarantine(VAL.quarantine_rows(VAL.validate_records(L.scan_landed_records(pages))), layout, "r1")
+    folders = sorted(os.listdir(os.path.join(layout.quarantine, "run_id=r1")))
+    assert [f for f in folders if f.startswith("batch=")] == ["batch=dirty"]
