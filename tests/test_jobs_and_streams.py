@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from talentflow.plans import ingest, jobs, streams
@@ -125,3 +126,24 @@ def test_quarantine_writes_only_files_with_rejects(spark, make_pages, workdir):
     write_quarantine(VAL.quarantine_rows(VAL.validate_records(L.scan_landed_records(pages))), layout, "r1")
     folders = sorted(os.listdir(os.path.join(layout.quarantine, "run_id=r1")))
     assert [f for f in folders if f.startswith("batch=")] == ["batch=dirty"]
+
+
+def test_rerun_after_a_stop_loads_nothing_twice(spark, sf001, workdir, monkeypatch):
+    from talentflow.plans import ingest as I
+    from talentflow.sources.layout import Layout, layout_over
+    layout = layout_over(spark, sf001, os.path.join(workdir, "wh"))
+    pages = spark.read.parquet(os.path.join(sf001, "landed_pages.parquet"))
+
+    def stop(self, spark_, batch_id):
+        raise RuntimeError("stopped after the staging write")
+
+    monkeypatch.setattr(Layout, "batch", stop)
+    with pytest.raises(RuntimeError):
+        I.ingest_pages(spark, layout, pages, run_id="first")
+    monkeypatch.undo()
+    failed = {r["run_id"]: r for r in layout.runs(spark).collect()}["first"]
+    assert failed["status"] == "FAILED" and failed["records_loaded"] == 0 and "stopped" in failed["error_message"]
+    second = I.ingest_pages(spark, layout, pages, run_id="second")
+    assert second.counters["records_loaded"] == 0
+    appended = spark.read.parquet(layout.staging_batches)
+    assert appended.count() == appended.select("source_id").distinct().count() > 0
