@@ -55,15 +55,20 @@ def ingest_pages(spark: SparkSession, layout: Layout, pages: DataFrame, taxonomy
     """Load the new valid postings of ``pages`` into ``layout``'s staging."""
     run_id = run_id or str(uuid.uuid4())
     run = sinks.open_run(spark, layout, run_id, query_term, country_code, page_number)
-    validated = None
+    validated = rows = None
     try:
         validated = VAL.validate_records(L.scan_landed_records(pages)).persist(StorageLevel.MEMORY_AND_DISK)
         sinks.write_quarantine(VAL.quarantine_rows(validated), layout, run_id)
         staged = layout.staging(spark)
         fresh = new_postings(validated.filter("is_valid"), staged.select("source_id"))
+        # Kept for the append: ordering ids by arrival samples the rows before
+        # sorting them, and both would otherwise re-run cleaning and tagging.
+        # A lost block is recomputed against the staging files listed above,
+        # which never include this batch.
         rows = (enrich.normalize_records(fresh, taxonomy, keep=("fetched_at", "file_name", "country_code",
                                                                  "page_number", "position"))
-                .withColumn("arrival", F.struct(*L.ARRIVAL_ORDER)))
+                .withColumn("arrival", F.struct(*L.ARRIVAL_ORDER))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         base = staged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base"))
         loaded_at = dt.datetime.now(dt.timezone.utc)
         sinks.append_staging_batch(rows, layout, run_id, loaded_at, base)
@@ -75,8 +80,9 @@ def ingest_pages(spark: SparkSession, layout: Layout, pages: DataFrame, taxonomy
         sinks.close_run(spark, layout, run, sinks.FAILED, error_message=f"{type(exc).__name__}: {exc}")
         raise
     finally:
-        if validated is not None:
-            validated.unpersist()
+        for frame in (validated, rows):
+            if frame is not None:
+                frame.unpersist()
 
 
 def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
