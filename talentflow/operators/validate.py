@@ -66,7 +66,7 @@ def validate_records(records: DataFrame, record_col: str = "record") -> DataFram
 
 
 def validation_result(records: DataFrame) -> DataFrame:
-    """The contract columns of record validation."""
+    """Record key, source id, validity and reasons of each record."""
     return validate_records(records).select(*RECORD_KEY, "source_id", "is_valid", "failure_reasons")
 
 
