@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentflow.sources.warehouse import table_path
+from talentflow.sources.warehouse import path_exists as _exists, table_path
 
 STAGING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -54,13 +54,6 @@ RUN_EVENT_SCHEMA = T.StructType(RUN_SCHEMA.fields + [T.StructField("event_order"
                                                      T.StructField("event_at", T.TimestampType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 @dataclass(frozen=True)
 class Layout:
     """Folders of one warehouse.

@@ -11,6 +11,13 @@ from pyspark.sql.utils import AnalysisException
 STAGING_TABLES = ("landed_pages", "raw_postings", "pipeline_runs", "data_quality_checks", "custom_skills")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

@@ -19,12 +19,7 @@ from talentflow.operators import validate as VAL
 from talentflow.plans.ingest import ingest_pages
 from talentflow.sources import landed as L
 from talentflow.sources.layout import Layout
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from talentflow.sources.warehouse import path_exists as _exists
 
 
 def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
