@@ -147,3 +147,17 @@ def test_rerun_after_a_stop_loads_nothing_twice(spark, sf001, workdir, monkeypat
     assert second.counters["records_loaded"] == 0
     appended = spark.read.parquet(layout.staging_batches)
     assert appended.count() == appended.select("source_id").distinct().count() > 0
+
+
+def test_reports_over_stored_marts_equal_derived(spark, sf001, workdir):
+    from talentflow.operators import quality as Q, reports as R, stats as S
+    from talentflow.operators.marts import Marts
+    from talentflow.plans.jobs import stored_marts, write_marts
+    raw = spark.read.parquet(os.path.join(sf001, "raw_postings.parquet"))
+    write_marts(os.path.join(workdir, "marts"), raw)
+    stored, derived = stored_marts(spark, os.path.join(workdir, "marts")), Marts.from_staging(raw)
+    for report in (R.top_skills, R.category_demand, R.category_metrics, R.skill_cooccurrence, R.salary_by_skill,
+                   R.top_hiring_companies, R.company_leaderboard, R.geographic_demand, R.hiring_hubs,
+                   R.skill_explorer, S.salary_percentiles_by_skill, S.skill_share_by_country,
+                   Q.referential_integrity):
+        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(derived).collect())), report
