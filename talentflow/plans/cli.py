@@ -1,7 +1,7 @@
 """Command line for the writing jobs, for spark-submit or a scheduler.
 
     spark-submit -m talentflow.plans.cli ingest --data DIR --warehouse DIR
-    python -m talentflow.plans.cli audit --data DIR --warehouse DIR [--strict]
+    python -m talentflow.plans.cli audit --data DIR --warehouse DIR [--strict] [--as-of TIME]
 
 ``--data`` holds the input tables (``landed_pages.parquet`` and, when present,
 the staging and ledger tables loaded before); ``--warehouse`` is the writable
@@ -11,6 +11,7 @@ folder. ``audit`` and ``daily`` exit with status 1 when the quality gate trips.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--run-id")
     parser.add_argument("--strict", action="store_true")
+    parser.add_argument("--as-of", help="audit time, ISO-8601 (default: now)")
     args = parser.parse_args(argv)
 
     spark = build_session("talentflow-" + args.command)
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "audit":
         staging = layout.staging(spark)
-        checked = audit(spark, layout, staging, layout.runs(spark), Marts.from_staging(staging),
+        as_of = F.lit(dt.datetime.fromisoformat(args.as_of)).cast("timestamp") if args.as_of else None
+        checked = audit(spark, layout, staging, layout.runs(spark), Marts.from_staging(staging), as_of=as_of,
                         run_id=args.run_id, strict=args.strict,
                         base_log=table_path(args.data, "data_quality_checks"))
         checked.select("ordinal", "check_name", "status", "observed_value", "threshold_value").show(truncate=False)
