@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
+
 START, END = "<|im_start|>", "<|im_end|>"
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
@@ -84,6 +86,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     ``loss_spans`` are the (start, end) of the texts of ``learn_from`` in the
     formatted text: what a model is trained to say.
     """
+    limit_batch_bytes()
+
     @F.pandas_udf("formatted string, loss_spans array<struct<start:long, end:long>>")
     def write(conversations: pd.Series) -> pd.DataFrame:
         rows = []
@@ -101,6 +105,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """(conv_id, turns, loss_text): what the formatted text and its loss spans say, unescaped."""
+    limit_batch_bytes()
+
     @F.pandas_udf("turns array<struct<role:string, text:string>>, loss_text string")
     def read(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Most words of benchmark items in one automaton; more items take more automata.
 ITEM_WORDS = 1_000_000
@@ -176,6 +178,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, least: int = 10,
     that the executors get once; a document passes them one after another.
     """
     sc = docs.sparkSession.sparkContext
+    limit_batch_bytes()
     own = [c for c in docs.columns if c not in ("n_words", "spans", "items")]
     shared = [sc.broadcast(a) for a in _automata(benchmark, least, text, item_key)]
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
 from talentflow.llm.sampling import labelled_sample
 
 WINDOW = 256
@@ -186,6 +187,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 600, text: str =
 def language_of(text: Column, model: ByteConvNet) -> Column:
     """struct(lang, score) of a text column: a learned language, or ``und`` with
     score 0 for a null text or one without any letter."""
+    limit_batch_bytes()
+
     @F.pandas_udf("lang string, score double")
     def classify(texts: pd.Series) -> pd.DataFrame:
         names, scores = model.classify(texts.tolist())

@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
 from talentflow.llm.tokencount import PATTERN, byte_signs
 from talentflow.session import scratch_path
 
@@ -51,6 +52,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, en
     """
     docs.sparkSession.sparkContext.addFile(vocabulary_file)
     name = vocabulary_file.rstrip("/").rpartition("/")[2]
+    limit_batch_bytes()
     shape = "struct<first:int, crc:array<long>" + (", ids:array<array<int>>>" if with_ids else ">")
 
     @F.pandas_udf(shape)

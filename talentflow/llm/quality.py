@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
 from talentflow.llm.sampling import labelled_sample
 
 DIMENSIONS = 48
@@ -200,6 +201,8 @@ def fit_quality_model(labelled: DataFrame, per_label: int = 1500, text: str = "t
 
 def quality_of(text: Column, model: QualityModel) -> Column:
     """Probability that a text is good; null and empty texts get the score of a text without words."""
+    limit_batch_bytes()
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts.tolist()), dtype="float64")

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
 from talentflow.operators.duplicates import connected_components
 from talentflow.session import scratch_path
 
@@ -53,6 +54,8 @@ def simhash(text: str | None, width: int = 3) -> int:
 
 def simhash_of(text: Column, width: int = 3) -> Column:
     """The fingerprint of a text column as a signed 64-bit number."""
+    limit_batch_bytes()
+
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, width) for t in texts], dtype=np.uint64).view(np.int64))

@@ -27,6 +27,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.llm.batches import limit_batch_bytes
+
 #: Characters in a piece of text.
 PIECE = 256
 #: Most pre-tokens, pairs and half the arcs that a task remembers.
@@ -278,10 +280,12 @@ def _counter(name: str) -> TokenCounter:
 def token_count(text: Column, vocabulary_file: str) -> Column:
     """Number of tokens of a text column; null and empty texts have none."""
     name = vocabulary_file.rstrip("/").rpartition("/")[2]
+    limit_batch_bytes()
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(name).count(texts.tolist()), dtype="int64")
+        few = [_counter(name).count(texts[i:i + 32].tolist()) for i in range(0, len(texts), 32)]
+        return pd.Series(np.concatenate(few) if few else [], dtype="int64")
 
     return count(text)
 
