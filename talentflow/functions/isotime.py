@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ISO_PATTERN = (
     "^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     "(?:[\\s\\S]([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{6}|[0-9]{3}))?)?)?"
-    "(?:([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    "(?:([+-])([0-9]{2}):([0-9]{2}))?)?\\z"
 )
 
 

@@ -81,31 +81,16 @@ def skill_share_by_country(marts: Marts) -> DataFrame:
                     (F.col("postings") * 100.0 / F.col("country_postings")).alias("share_pct")))
 
 
-# Skills whose estimated employer count is below this are counted exactly. The
-# estimator's error at these sizes is far below the margin, so every skill with
-# fewer than 100 employers is among them.
-EXACT_BELOW = 200
-
-
-def approx_distinct_companies_by_skill(marts: Marts, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_companies_by_skill(marts: Marts, log_entries: int = 14) -> DataFrame:
     """Exact postings and approximate distinct employers per skill.
 
-    Employers are estimated with HyperLogLog++ (relative error ``rsd``); skills
-    with a small estimate are recounted exactly over their own (skill,
-    employer) pairs, at most EXACT_BELOW per skill.
+    A Theta sketch keeps up to 2^``log_entries`` hashed employers: counts below
+    that are exact, larger ones have a relative error of about 0.8 percent.
     """
-    m = marts.mentions.select("skill_name", "posting_sk", "company_sk")
-    est = (m.groupBy("skill_name")
-           .agg(F.count_distinct("posting_sk").alias("postings"),
-                F.approx_count_distinct("company_sk", rsd).alias("estimate")))
-    small = est.filter(F.col("estimate") < EXACT_BELOW).select("skill_name")
-    exact = (m.filter(F.col("company_sk").isNotNull()).join(small, "skill_name", "left_semi")
-             .select("skill_name", "company_sk").distinct()
-             .groupBy("skill_name").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "skill_name", "left")
-            .select("skill_name", "postings",
-                    F.when(F.col("estimate") < EXACT_BELOW, F.coalesce("exact", F.lit(0)))
-                    .otherwise(F.col("estimate")).cast("bigint").alias("companies")))
+    return (marts.mentions.groupBy("skill_name")
+            .agg(F.count_distinct("posting_sk").alias("postings"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("company_sk", log_entries)).alias("companies"))
+            .select("skill_name", "postings", F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies")))
 
 
 def salary_trend_by_skill(marts: Marts) -> DataFrame:

@@ -24,6 +24,11 @@ from talentflow.sources.layout import layout_over
 from talentflow.sources.warehouse import read_table, table_path
 
 
+#: Limits of the quality checks that an audit can be given.
+LIMITS = (("max_hours", float, "hours that the newest rows may be old"), ("max_rate", float, "share of records in quarantine"),
+          ("min_volume", int, "records that a first run should load"), ("max_zero_rate", float, "share of postings without a skill"))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="talentflow")
     parser.add_argument("command", choices=("ingest", "build-marts", "audit", "daily"))
@@ -32,6 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-id")
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--as-of", help="audit time, ISO-8601 (default: now)")
+    for name, kind, what in LIMITS:
+        parser.add_argument("--" + name.replace("_", "-"), type=kind, help=f"audit: {what}")
+    parser.add_argument("--pull-date", type=dt.date.fromisoformat, help="daily: the day to load (default: the newest)")
+    parser.add_argument("--terms", nargs="+", help="daily: the search terms to load")
     args = parser.parse_args(argv)
 
     spark = build_session("talentflow-" + args.command)
@@ -45,13 +54,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "audit":
         staging = layout.staging(spark)
+        limits = {name: getattr(args, name) for name, *_ in LIMITS if getattr(args, name) is not None}
         as_of = F.lit(dt.datetime.fromisoformat(args.as_of)).cast("timestamp") if args.as_of else None
         checked = audit(spark, layout, staging, layout.runs(spark), Marts.from_staging(staging), as_of=as_of,
                         run_id=args.run_id, strict=args.strict,
-                        base_log=table_path(args.data, "data_quality_checks"))
+                        base_log=table_path(args.data, "data_quality_checks"), **limits)
         checked.select("ordinal", "check_name", "status", "observed_value", "threshold_value").show(truncate=False)
         return exit_code(checked)
-    steps = daily_run(spark, layout, read_table(spark, args.data, "landed_pages"), strict=args.strict,
+    steps = daily_run(spark, layout, read_table(spark, args.data, "landed_pages"), pull_date=args.pull_date,
+                      terms=tuple(args.terms) if args.terms else None, strict=args.strict,
                       base_log=table_path(args.data, "data_quality_checks"))
     steps.show(truncate=False)
     return 1 if steps.filter(F.col("outcome") != "SUCCESS").count() else 0

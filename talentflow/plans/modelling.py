@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import dedup, marts as M, reports as R, stats as S
+from talentflow.session import scratch_path
 from talentflow.sources.warehouse import read_table
-from talentflow.taxonomy import Taxonomy
+from talentflow.taxonomy import Taxonomy, tag_with_table
 
 
 def staging(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +23,17 @@ def marts_of(spark: SparkSession, root: str, taxonomy: Taxonomy | None = None) -
     return M.Marts.from_staging(staging(spark, root), taxonomy)
 
 
+def stored_marts_of(spark: SparkSession, root: str) -> M.Marts:
+    """The marts over a stored copy of the current postings.
+
+    Checks and data tests read the fact and the bridge many times; the ranking
+    of posting versions behind them then runs once.
+    """
+    raw, path = staging(spark, root), scratch_path(spark, "current-postings")
+    M.current_postings(raw).write.parquet(path)
+    return M.Marts.from_staging(raw, current=spark.read.parquet(path))
+
+
 def latest_posting_version(spark, root):
     return dedup.latest_posting_version(staging(spark, root))
 
@@ -144,9 +156,9 @@ def approx_distinct_companies_by_skill(spark, root):
 
 def tag_skills_custom(spark, root):
     """Re-tag staged descriptions with the ``custom_skills`` taxonomy table."""
-    custom = Taxonomy.from_dataframe(read_table(spark, root, "custom_skills"))
     raw = staging(spark, root).select("id", "source_id", "description")
-    return custom.with_tags(raw, F.col("description")).select("id", "source_id", F.col("tags.skill").alias("skills"))
+    tagged = tag_with_table(raw, "description", read_table(spark, root, "custom_skills"))
+    return tagged.select("id", "source_id", F.coalesce("skills", F.array().cast("array<string>")).alias("skills"))
 
 
 def salary_trend_by_skill(spark, root):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import contract_tests as T, observe as O, quality as Q
-from talentflow.plans.modelling import marts_of, staging
+from talentflow.plans.modelling import marts_of, staging, stored_marts_of
 from talentflow.sources.warehouse import read_table
 
 
@@ -37,7 +37,9 @@ def staging_freshness_check(spark, root, as_of=None, max_hours: float = Q.MAX_HO
 
 
 def marts_freshness_check(spark, root, as_of=None, max_hours: float = Q.MAX_HOURS):
-    return _public(Q.marts_freshness(marts_of(spark, root).fct_postings, _as_of(as_of), max_hours))
+    """Age of the newest fact row; a fact that cannot be read fails."""
+    fact = O.readable(lambda: marts_of(spark, root).fct_postings.select("loaded_at"))
+    return _public(Q.marts_freshness(fact, _as_of(as_of), max_hours, spark))
 
 
 def quarantine_rate_check(spark, root, run_id=None, max_rate: float = Q.MAX_QUARANTINE_RATE):
@@ -60,18 +62,18 @@ def referential_integrity_checks(spark, root):
     return _public(Q.referential_integrity(marts_of(spark, root)))
 
 
-def suite(spark: SparkSession, root: str, as_of=None, run_id=None) -> DataFrame:
-    """The eleven checks with details, for the check log."""
+def suite(spark: SparkSession, root: str, as_of=None, run_id=None, **limits) -> DataFrame:
+    """The eleven checks with details, for the check log; ``limits`` are those of the single checks."""
     raw = staging(spark, root)
-    return Q.check_suite(raw, runs(spark, root), marts_of(spark, root), _as_of(as_of), run_id)
+    return Q.check_suite(raw, runs(spark, root), stored_marts_of(spark, root), _as_of(as_of), run_id, **limits)
 
 
-def quality_check_suite(spark, root, as_of=None, run_id=None):
-    return suite(spark, root, as_of, run_id).select("ordinal", *Q.CHECK_COLUMNS)
+def quality_check_suite(spark, root, as_of=None, run_id=None, **limits):
+    return suite(spark, root, as_of, run_id, **limits).select("ordinal", *Q.CHECK_COLUMNS)
 
 
 def _tested(spark, root):
-    return T.tested_tables(staging(spark, root), runs(spark, root), marts_of(spark, root))
+    return T.tested_tables(staging(spark, root), runs(spark, root), stored_marts_of(spark, root))
 
 
 def not_null_test_failures(spark, root):
@@ -132,9 +134,8 @@ def check_status_trend(spark, root):
 
 def table_census(spark, root):
     """Row counts of staging, the run ledger and the six marts (-1 when unreadable)."""
-    m = marts_of(spark, root)
     tables = {"staging.pipeline_runs": lambda: runs(spark, root),
               "staging.raw_postings": lambda: staging(spark, root),
-              **{f"marts.{n}": (lambda n=n: m.table(n)) for n in
+              **{f"marts.{n}": (lambda n=n: marts_of(spark, root).table(n)) for n in
                  ("dim_date", "dim_company", "dim_location", "dim_skill", "fct_postings", "fct_posting_skills")}}
     return O.table_counts(spark, tables)

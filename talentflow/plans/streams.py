@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from talentflow.plans.ingest import INGESTED_COLUMNS
 from talentflow.session import scratch_path, shared_dir
 from talentflow.sources.layout import layout_over
-from talentflow.sources.warehouse import read_table, table_path
+from talentflow.sources.warehouse import is_file, read_or_empty, read_table, table_path
 from talentflow.streaming import landed_stream as S
 
 
@@ -23,7 +24,7 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     the single file otherwise."""
     schema = read_table(spark, root, "landed_pages").schema
     path = table_path(root, "landed_pages")
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return S.landed_stream(spark, os.path.dirname(path), schema, file_glob=os.path.basename(path))
     return S.landed_stream(spark, path, schema)
 
@@ -33,7 +34,8 @@ def streaming_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-ingest")
     layout = layout_over(spark, root, work)
     S.run_ingest_stream(spark, _stream(spark, root), layout, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(layout.staging_batches).select(*INGESTED_COLUMNS)
+    schema = StructType([f for f in layout.staging(spark).schema if f.name in INGESTED_COLUMNS])
+    return read_or_empty(spark, layout.staging_batches, schema).select(*INGESTED_COLUMNS)
 
 
 def streaming_skill_mentions(spark: SparkSession, root: str) -> DataFrame:

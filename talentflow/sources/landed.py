@@ -23,8 +23,19 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with the body parsed to VARIANT (``doc``; NULL when the
-    body is not valid JSON)."""
-    return distinct_pages(pages).withColumn("doc", F.try_parse_json("body"))
+    body is not valid JSON).
+
+    The parser stops at the end of the first value. The body is therefore read
+    as the first of two elements of an array: only if the second is the one
+    put there is the body one JSON value and nothing else. Of a repeated key
+    the last value counts, which is a setting of the session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    parts = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = (F.size(parts) == 2) & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == "end", F.lit(False))
+    return (distinct_pages(pages).withColumn("_parts", F.when(whole, parts))
+            .withColumn("doc", F.try_element_at("_parts", F.lit(1))).drop("_parts"))
 
 
 def scan_landed_records(pages: DataFrame) -> DataFrame:

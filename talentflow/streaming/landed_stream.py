@@ -10,6 +10,7 @@ remembered without any time limit and no watermark drops late rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,23 @@ from talentflow.operators import validate as VAL
 from talentflow.plans.ingest import ingest_pages
 from talentflow.sources import landed as L
 from talentflow.sources.layout import Layout
-from talentflow.sources.warehouse import path_exists as _exists
+from talentflow.sources.warehouse import read_or_empty
+
+#: Timestamps in row hashes, to the microsecond.
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Landed pages arriving as Parquet files in ``folder`` (only files whose
-    name matches ``file_glob``, when given), a few files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    name matches ``file_glob``, when given).
+
+    All waiting files form one micro-batch, in which pages are taken in order
+    of ``fetched_at``. A limit bounds a batch, but then file times decide.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -42,9 +52,11 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, layout: Layout, ch
     """Ingest every micro-batch as one run; optionally keep per-epoch counts of
     the new postings per skill. Runs until the available input is consumed."""
     skills_path = os.path.join(layout.root, "stream_skill_counts")
+    # A checkpoint folder belongs to one stream, so its path names the stream after a restart too.
+    stream_id = hashlib.sha256(os.path.abspath(checkpoint).encode()).hexdigest()[:16]
 
     def each(batch: DataFrame, epoch: int) -> None:
-        run_id = f"stream-{os.path.basename(checkpoint)}-{epoch}"
+        run_id = f"stream-{stream_id}-{epoch}"
         result = ingest_pages(spark, layout, batch, run_id=run_id)
         if count_skills:
             counts = (result.rows.select(F.explode(F.array_distinct("extracted_skills")).alias("skill"))
@@ -57,9 +69,7 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, layout: Layout, ch
 
 def streamed_skill_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     path = os.path.join(layout.root, "stream_skill_counts")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "skill string, postings bigint")
-    return (spark.read.parquet(path).groupBy("skill")
+    return (read_or_empty(spark, path, "skill string, postings bigint, epoch int").groupBy("skill")
             .agg(F.sum("postings").cast("bigint").alias("postings")))
 
 
@@ -70,29 +80,22 @@ def run_validation_stream(spark: SparkSession, stream: DataFrame, state_root: st
     seen_files = os.path.join(state_root, "seen_unreadable")
     partials = os.path.join(state_root, "partials")
 
-    def earlier(path: str, epoch: int) -> DataFrame | None:
-        if not _exists(spark, path):
-            return None
-        return spark.read.parquet(path).filter(F.col("epoch") < epoch).drop("epoch")
+    def earlier(path: str, epoch: int, schema: str) -> DataFrame:
+        return read_or_empty(spark, path, f"{schema}, epoch int").filter(F.col("epoch") < epoch).drop("epoch")
 
     def each(batch: DataFrame, epoch: int) -> None:
         cols = sorted(batch.columns)
-        rows = (batch.withColumn("row_hash", F.sha2(F.to_json(F.struct(*cols)), 256))
+        rows = (batch.withColumn("row_hash", F.sha2(F.to_json(F.struct(*cols), {"timestampFormat": EXACT_TIME}), 256))
                 .dropDuplicates(["row_hash"]))
-        before = earlier(seen_rows, epoch)
-        if before is not None:
-            rows = rows.join(before, "row_hash", "left_anti")
-        rows = rows.checkpoint()
+        rows = rows.join(earlier(seen_rows, epoch, "row_hash string"), "row_hash", "left_anti").checkpoint()
         _write_epoch(rows.select("row_hash"), seen_rows, epoch)
         records = VAL.validate_records(L.scan_landed_records(rows.drop("row_hash")))
         counts = (records.groupBy("pull_date")
                   .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_valid")).alias("passed")))
         bad = (L.parsed_pages(rows.drop("row_hash")).filter(F.col("doc").isNull())
                .select("pull_date", *L.FILE_KEY).distinct())
-        before_bad = earlier(seen_files, epoch)
-        if before_bad is not None:
-            bad = bad.join(before_bad, ["pull_date", *L.FILE_KEY], "left_anti")
-        bad = bad.checkpoint()
+        known = earlier(seen_files, epoch, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bad.schema))
+        bad = bad.join(known, ["pull_date", *L.FILE_KEY], "left_anti").checkpoint()
         _write_epoch(bad, seen_files, epoch)
         unreadable = bad.groupBy("pull_date").agg(F.count(F.lit(1)).alias("unreadable"))
         dates = rows.select("pull_date").distinct()
@@ -107,7 +110,8 @@ def run_validation_stream(spark: SparkSession, stream: DataFrame, state_root: st
 
 def validation_totals(spark: SparkSession, state_root: str) -> DataFrame:
     path = os.path.join(state_root, "partials")
-    sums = (spark.read.parquet(path).groupBy("pull_date")
+    schema = "pull_date date, total bigint, passed bigint, unreadable bigint, epoch int"
+    sums = (read_or_empty(spark, path, schema).groupBy("pull_date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total", "passed", "unreadable")]))
     return sums.select("pull_date", "total", "passed", (F.col("total") - F.col("passed")).alias("failed"),
                        "unreadable")

@@ -69,11 +69,6 @@ ACCEPTED_CATEGORIES: tuple[str, ...] = (
     "processing", "streaming", "cloud", "platform", "iac", "tool", "bi", "other",
 )
 
-# Upper bound on the entries compiled into one projection. A taxonomy is a
-# configuration list; anything this large is data and should be joined instead.
-MAX_ENTRIES = 2000
-
-
 @dataclass(frozen=True)
 class Taxonomy:
     """An ordered list of (skill, category, pattern)."""
@@ -82,8 +77,6 @@ class Taxonomy:
     hints: dict[str, tuple[str, ...]] | None = None
 
     def __post_init__(self):
-        if len(self.entries) > MAX_ENTRIES:
-            raise ValueError(f"taxonomy has {len(self.entries)} entries; at most {MAX_ENTRIES}")
         names = [e[0] for e in self.entries]
         if len(set(names)) != len(names):
             raise ValueError("taxonomy skill names must be unique")
@@ -93,20 +86,6 @@ class Taxonomy:
         hints = {s: DEFAULT_HINTS.get(s, (s,)) for s, _, _ in DEFAULT_ENTRIES}
         return cls(DEFAULT_ENTRIES, hints)
 
-    @classmethod
-    def from_dataframe(cls, df: DataFrame, skill: str = "skill", category: str = "category",
-                       pattern: str = "pattern", ordinal: str = "ordinal") -> "Taxonomy":
-        """Load a user-supplied taxonomy table, ordered by ``ordinal``.
-
-        The table is configuration and is read to the driver once, after a size
-        check, to be compiled into expressions.
-        """
-        ordered = df.select(ordinal, skill, category, pattern).orderBy(ordinal)
-        rows = ordered.limit(MAX_ENTRIES + 1).collect()
-        if len(rows) > MAX_ENTRIES:
-            raise ValueError(f"taxonomy table has more than {MAX_ENTRIES} rows")
-        return cls(tuple((r[skill], r[category], r[pattern]) for r in rows))
-
     @property
     def skills(self) -> list[str]:
         return [e[0] for e in self.entries]
@@ -177,3 +156,19 @@ class Taxonomy:
             "_tag_folded", self.fold(F.col("_tag_text")))
         return staged.withColumn(name, self.tag(F.col("_tag_text"), F.col("_tag_folded"))).drop(
             "_tag_text", "_tag_folded")
+
+
+def tag_with_table(df: DataFrame, text: str, taxonomy: DataFrame, name: str = "skills") -> DataFrame:
+    """Add ``name``: the skills of a taxonomy table that ``text`` mentions, in order of ``ordinal``.
+
+    ``taxonomy`` has (ordinal, skill, pattern) and any number of rows; a skill
+    with several patterns stands at the first that matches. The table is folded
+    into one row that every text sees, so it needs no place in the plan. A null
+    or empty text has no skills.
+    """
+    entry = F.struct("ordinal", "skill", F.concat(F.lit("(?iU)"), "pattern").alias("pattern"))
+    entries = taxonomy.filter(F.col("pattern").isNotNull()).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    found = F.filter("_entries", lambda e: F.rlike(F.col(text), e["pattern"]))
+    skills = F.array_distinct(F.transform(found, lambda e: e["skill"]))
+    return (df.crossJoin(F.broadcast(entries))
+            .withColumn(name, F.when(F.col(text) != "", skills).otherwise(F.array().cast("array<string>"))).drop("_entries"))

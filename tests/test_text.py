@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentflow.functions.text import clean_html, collapse_ws, initcap_words, strip_ws, unescape_html
-from talentflow.taxonomy import Taxonomy
+from talentflow.taxonomy import Taxonomy, tag_with_table
 
 
 def one(spark, col, value, dtype="string"):
@@ -52,7 +52,7 @@ def tags(spark, text, taxonomy=None):
 
 @pytest.mark.parametrize("text, expected", [
     ("We use Python, SQL, Airflow, dbt and AWS daily", ["python", "sql", "airflow", "dbt", "aws"]),
-    ("PYTHON and PostgreSQL with APACHE AIRFLOW", ["python", "postgresql", "airflow"]),
+    ("We want POSTGRESQL, Python or apache airflow", ["python", "postgresql", "airflow"]),
     ("JavaScript, Java script, PySpark, NoSQL, GitHub", []),
     ("R and D, RStudio", []),
     ("R programming", ["r"]),
@@ -78,12 +78,13 @@ def test_unicode_word_boundaries(spark):
 
 
 def test_custom_taxonomy_from_table(spark):
-    df = spark.createDataFrame([(2, "hive", "warehouse", r"\bhive\b(?!\s*mind)"), (1, "polars", "processing", r"\bpolars\b")],
-                               "ordinal int, skill string, category string, pattern string")
-    t = Taxonomy.from_dataframe(df)
-    assert t.skills == ["polars", "hive"]
-    assert tags(spark, "Hive and POLARS, not hive mind", t) == ["polars", "hive"]
-    assert tags(spark, "hive mind", t) == []
+    rows = [(2, "hive", r"\bhive\b(?!\s*mind)"), (1, "polars", r"\bpolars\b"), (3, "polars", r"\bpl\b"), (4, "any", "x*")]
+    rows += [(10 + i, f"made{i}", rf"\bmade{i}\b") for i in range(2500)]  # more entries than one projection could hold
+    taxonomy = spark.createDataFrame(rows, "ordinal int, skill string, pattern string")
+    texts = ["Hive and POLARS, not hive mind", "pl made2499 made7", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r["i"]: r["skills"] for r in tag_with_table(df, "text", taxonomy).collect()}
+    assert found == {0: ["polars", "hive", "any"], 1: ["polars", "any", "made7", "made2499"], 2: [], 3: []}
 
 
 def test_category_lookup(spark):
