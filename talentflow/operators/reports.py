@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.text import initcap_words
+from talentflow.functions.isotime import utc_date
 from talentflow.operators.marts import Marts
 
 
@@ -284,3 +285,50 @@ def pair_search(pairs: DataFrame, q: str = "") -> DataFrame:
         df = df.filter(F.lower("skill_a").contains(F.lit(needle)) | F.lower("skill_b").contains(F.lit(needle)))
     pct = F.round(F.col("pair_count").cast("decimal(20,0)") * 100 / F.col("top"), 0).cast("int")
     return df.select("skill_a", "category_a", "skill_b", "category_b", "pair_count", pct.alias("pct_of_top"))
+
+
+#: Title families, the first that starts a word of the title counts.
+TITLE_FAMILIES = ("platform", "scientist", "analyst", "engineer")
+
+
+def title_family(title: Column) -> Column:
+    """The family of a job title: the first of TITLE_FAMILIES that starts a word, else 'other'."""
+    found = [F.when(F.lower(title).rlike(rf"(?<![\p{{L}}\p{{N}}]){family}"), family) for family in TITLE_FAMILIES]
+    return F.coalesce(*found, F.lit("other"))
+
+
+def title_family_demand(marts: Marts, top: int = 5) -> DataFrame:
+    """Postings per title family, their share, and the skills that most of them mention."""
+    families = marts.fct_postings.select("posting_sk", title_family(F.col("title")).alias("title_family"))
+    totals = families.groupBy("title_family").agg(F.count(F.lit(1)).alias("postings"))
+    named = marts.skill_lists.select("posting_sk", F.explode(F.array_distinct("skills.skill_name")).alias("skill_name"))
+    counts = named.join(families, "posting_sk").groupBy("title_family", "skill_name").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct((-F.col("n")).alias("n"), "skill_name")
+    best = counts.groupBy("title_family").agg(F.slice(F.sort_array(F.collect_list(order)), 1, top)["skill_name"].alias("top_skills"))
+    every = totals.agg(F.sum("postings").alias("every"))
+    return (totals.join(best, "title_family", "left").crossJoin(F.broadcast(every))
+            .select("title_family", "postings", (F.col("postings") * 100.0 / F.col("every")).alias("share_pct"),
+                    F.coalesce("top_skills", F.array().cast("array<string>")).alias("top_skills")))
+
+
+def employer_skill_drift(marts: Marts) -> DataFrame:
+    """Skills that an employer mentions in only one half of its postings by time.
+
+    Places in time are ranked within each day and added up over the days, so
+    an employer with many postings is not ranked in one task.
+    """
+    postings = (marts.fct_postings.filter(F.col("company_sk").isNotNull() & F.col("posted_at").isNotNull())
+                .select("posting_sk", "company_sk", "source_id", "posted_at", utc_date(F.col("posted_at")).alias("day")))
+    days = postings.groupBy("company_sk", "day").agg(F.count(F.lit(1)).alias("n"))
+    own = Window.partitionBy("company_sk")
+    before = F.sum("n").over(own.orderBy("day")) - F.col("n")
+    days = days.select("company_sk", "day", before.alias("before"), F.floor(F.sum("n").over(own) / 2).alias("half"))
+    rank = F.row_number().over(Window.partitionBy("company_sk", "day").orderBy("posted_at", "source_id"))
+    halves = (postings.withColumn("rank", rank).join(days, ["company_sk", "day"]).filter("half > 0")
+              .select("posting_sk", "company_sk", (F.col("before") + F.col("rank") > F.col("half")).alias("later")))
+    named = marts.skill_lists.select("posting_sk", F.explode(F.array_distinct("skills.skill_name")).alias("skill_name"))
+    drift = (named.join(halves, "posting_sk").groupBy("company_sk", "skill_name")
+             .agg(F.count(F.lit(1)).alias("postings"), F.count_if("later").alias("late"))
+             .filter((F.col("late") == 0) | (F.col("late") == F.col("postings"))))
+    return (drift.join(marts.dim_company.select("company_sk", "company_name"), "company_sk")
+            .select("company_sk", "company_name", "skill_name", F.when(F.col("late") == 0, "dropped").otherwise("gained").alias("change"), "postings"))

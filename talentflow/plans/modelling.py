@@ -167,3 +167,11 @@ def salary_trend_by_skill(spark, root):
 
 def repost_latency(spark, root):
     return dedup.repost_latency(staging(spark, root))
+
+
+def title_family_demand(spark, root):
+    return R.title_family_demand(marts_of(spark, root))
+
+
+def employer_skill_drift(spark, root):
+    return R.employer_skill_drift(marts_of(spark, root))
