@@ -56,11 +56,19 @@ def test_repeated_lines(spark):
     rows = [(1, f"{a}\n{b}"), (2, f"{changed}\nshort\n{c}"), (3, f"short\n{b}"), (4, None), (None, a), (5, ""), (6, c + "\n" + c)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("line_no", F.lit(7))
     out = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in linededup.drop_repeated_lines(docs).collect()}
-    assert linededup.jaccard(a, changed) >= 0.8
+    assert linededup.jaccards([a], [changed])[0] >= 0.8
     assert out == {1: (f"{a}\n{b}", 0), 2: (f"short\n{c}", 1), 3: ("short", 1), 4: (None, 0), None: (a, 0), 5: ("", 0), 6: ("", 2)}
     assert linededup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_similarity_of_lines():
+    rng = random.Random(6)
+    a = ["".join(rng.choices("ab é漢😀", k=rng.randint(1, 200))) for _ in range(256)]
+    b = [x[:rng.randint(1, 200)] + rng.choice(["", "c", "ab"]) for x in a]
+    sets = [[{x[i:i + 6] for i in range(len(x))} for x in pair] for pair in zip(a, b)]
+    assert linededup.jaccards(a, b).tolist() == [len(x & y) / len(x | y) for x, y in sets]
+
+
 def brute_hits(doc, items, least):
     hit, found = set(), set()
     for item, words in items:
