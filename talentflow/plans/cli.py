@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import functions as F
 
 from talentflow.operators.marts import Marts
-from talentflow.plans.ingest import ingest_pages
+from talentflow.plans.ingest import ingest_pages, replay_pages
 from talentflow.plans.jobs import audit, daily_run, exit_code, write_marts
 from talentflow.session import build_session
 from talentflow.sources.layout import layout_over
@@ -31,7 +31,7 @@ LIMITS = (("max_hours", float, "hours that the newest rows may be old"), ("max_r
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="talentflow")
-    parser.add_argument("command", choices=("ingest", "build-marts", "audit", "daily"))
+    parser.add_argument("command", choices=("ingest", "replay", "build-marts", "audit", "daily"))
     parser.add_argument("--data", required=True)
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--run-id")
@@ -45,8 +45,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("talentflow-" + args.command)
     layout = layout_over(spark, args.data, args.warehouse)
-    if args.command == "ingest":
-        result = ingest_pages(spark, layout, read_table(spark, args.data, "landed_pages"))
+    if args.command in ("ingest", "replay"):
+        load = ingest_pages if args.command == "ingest" else replay_pages
+        result = load(spark, layout, read_table(spark, args.data, "landed_pages"))
         print(result.run_id, result.counters)
         return 0
     if args.command == "build-marts":

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -97,8 +97,21 @@ def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     return result.rows.select(*INGESTED_COLUMNS)
 
 
+def replay_pages(spark: SparkSession, layout: Layout, pages: DataFrame, taxonomy: Taxonomy | None = None) -> IngestResult:
+    """Replace ``layout``'s staging by what ``pages`` give when loaded from nothing.
+
+    Rejects go to quarantine and the run to the ledger as in any ingest. The
+    old staging stays in use until all rows are written, and its files stay.
+    """
+    run_id = str(uuid.uuid4())
+    result = ingest_pages(spark, replace(layout, replay=run_id), pages, taxonomy, run_id=run_id)
+    layout.switch_staging(spark, run_id)
+    return result
+
+
 def replay_landings(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild staging from nothing by replaying every landed page."""
-    layout = Layout(root=scratch_path(spark, "replay"))
-    result = ingest_pages(spark, layout, read_table(spark, root, "landed_pages"))
-    return result.rows.select(*INGESTED_COLUMNS)
+    """Rebuild the staging of ``root`` from every landed page, in a new
+    warehouse folder under the shared folder; returns the staging rows."""
+    layout = layout_over(spark, root, scratch_path(spark, "replay"))
+    replay_pages(spark, layout, read_table(spark, root, "landed_pages"))
+    return layout.staging(spark).select(*INGESTED_COLUMNS)

@@ -35,7 +35,7 @@ def streaming_ingest(spark: SparkSession, root: str) -> DataFrame:
     layout = layout_over(spark, root, work)
     S.run_ingest_stream(spark, _stream(spark, root), layout, os.path.join(work, "checkpoint"))
     schema = StructType([f for f in layout.staging(spark).schema if f.name in INGESTED_COLUMNS])
-    return read_or_empty(spark, layout.staging_batches, schema).select(*INGESTED_COLUMNS)
+    return read_or_empty(spark, layout.staging_folder(spark), schema).select(*INGESTED_COLUMNS)
 
 
 def streaming_skill_mentions(spark: SparkSession, root: str) -> DataFrame:

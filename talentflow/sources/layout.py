@@ -3,7 +3,9 @@
 Staging and the run ledger are append-only. Staging is an optional read-only
 base table plus batches appended under ``staging_batches/pull_batch_id=<run>``;
 the ledger is an optional base table of current run rows plus run events, and
-a run's current row is its latest event.
+a run's current row is its latest event. A replay builds staging anew in a
+folder of its own; one committed row in ``staging_switches`` then makes that
+folder the staging table, so a stop before it leaves the old table in use.
 """
 
 from __future__ import annotations
@@ -53,6 +55,8 @@ RUN_SCHEMA = T.StructType([
 RUN_EVENT_SCHEMA = T.StructType(RUN_SCHEMA.fields + [T.StructField("event_order", T.IntegerType()),
                                                      T.StructField("event_at", T.TimestampType())])
 
+SWITCH_SCHEMA = "replay string, switched_at timestamp"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,16 +64,35 @@ class Layout:
 
     ``root`` is writable. ``staging_base`` / ``runs_base`` optionally name
     read-only tables holding staging rows and run rows loaded before.
+    ``replay`` names the replay whose staging is meant, ahead of the switch.
     """
 
     root: str
     staging_base: str | None = None
     runs_base: str | None = None
+    replay: str | None = None
 
     @property
     def staging_batches(self) -> str:
         return os.path.join(self.root, "staging_batches")
 
+    @property
+    def staging_switches(self) -> str:
+        return os.path.join(self.root, "staging_switches")
+
+    def staging_folder(self, spark: SparkSession) -> str:
+        """The folder to which staging batches belong now."""
+        replay = self.replay
+        if replay is None and _exists(spark, self.staging_switches):
+            switches = spark.read.schema(SWITCH_SCHEMA).parquet(self.staging_switches)
+            replay = switches.agg(F.max_by("replay", "switched_at")).first()[0]
+        return os.path.join(self.root, "staging_replays", replay) if replay else self.staging_batches
+
+    def switch_staging(self, spark: SparkSession, replay: str) -> None:
+        """Make the rows of a finished replay the staging table."""
+        (spark.range(1).select(F.lit(replay).alias("replay"), F.current_timestamp().alias("switched_at"))
+         .coalesce(1).write.mode("append").parquet(self.staging_switches))
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
@@ -95,12 +118,14 @@ class Layout:
         return os.path.join(self.root, "raw_landing")
 
     def staging(self, spark: SparkSession) -> DataFrame:
-        """Base staging rows and every appended batch, as one table."""
-        parts = []
-        if self.staging_base:
+        """Base staging rows and every appended batch, as one table.
+
+        After a replay its rows and later batches only."""
+        parts, folder = [], self.staging_folder(spark)
+        if self.staging_base and folder == self.staging_batches:
             parts.append(spark.read.parquet(self.staging_base).select(*STAGING_SCHEMA.fieldNames()))
-        if _exists(spark, self.staging_batches):
-            batches = spark.read.schema(STAGING_SCHEMA).parquet(self.staging_batches)
+        if _exists(spark, folder):
+            batches = spark.read.schema(STAGING_SCHEMA).parquet(folder)
             parts.append(batches.select(*STAGING_SCHEMA.fieldNames()))
         if not parts:
             return spark.createDataFrame([], STAGING_SCHEMA)
@@ -110,7 +135,7 @@ class Layout:
         return out
 
     def batch(self, spark: SparkSession, batch_id: str) -> DataFrame:
-        return (spark.read.schema(STAGING_SCHEMA).parquet(self.staging_batches)
+        return (spark.read.schema(STAGING_SCHEMA).parquet(self.staging_folder(spark))
                 .filter(F.col("pull_batch_id") == F.lit(batch_id)))
 
     def runs(self, spark: SparkSession) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.sources.layout import RUN_EVENT_SCHEMA, STAGING_SCHEMA, Layout
+from talentflow.sources.warehouse import path_exists
 
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 COUNTERS = ("records_fetched", "records_passed", "records_failed", "records_duped", "records_loaded")
+LANDING_SCHEMA = "country_code string, page_number int, fetched_at timestamp, body string, pull_date date, query_slug string"
 
 
 def _now() -> dt.datetime:
@@ -74,14 +76,25 @@ def append_staging_batch(rows: DataFrame, layout: Layout, batch_id: str, loaded_
                             else (F.lit(batch_id) if f.name == "pull_batch_id" else F.lit(loaded_at)
                                   .cast("timestamp")).alias(f.name)
                             for f in STAGING_SCHEMA.fields])
-    out.write.mode("append").partitionBy("pull_batch_id").parquet(layout.staging_batches)
+    out.write.mode("append").partitionBy("pull_batch_id").parquet(layout.staging_folder(rows.sparkSession))
 
 
-def store_raw_landings(latest: DataFrame, path: str) -> None:
-    """Store bodies in folders by pull date, query slug, country and page.
+def store_raw_landings(landings: DataFrame, path: str) -> None:
+    """Store bodies in folders by pull date and query slug, one per country and page.
 
-    Dynamic partition overwrite replaces exactly the keys present in
-    ``latest`` and keeps every other stored landing.
+    Of several landings of a key the latest stays, whether it is new or stored
+    before; on equal times the greater body. Only folders that get landings
+    are written again, each as a whole when the write commits.
     """
-    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pull_date", "query_slug", "country_code", "page_number").parquet(path))
+    spark = landings.sparkSession
+    if path_exists(spark, path):
+        folders = landings.select(F.col("pull_date").alias("_date"), F.col("query_slug").alias("_slug")).distinct()
+        stored = spark.read.schema(LANDING_SCHEMA).parquet(path)
+        touched = stored.join(folders, F.col("pull_date").eqNullSafe(F.col("_date")) & F.col("query_slug").eqNullSafe(F.col("_slug")),
+                              "left_semi")
+        landings = landings.unionByName(touched)
+    latest = (landings.groupBy("pull_date", "query_slug", "country_code", "page_number")
+              .agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+              .select("country_code", "page_number", "w.*", "pull_date", "query_slug"))
+    (latest.hint("rebalance", "pull_date", "query_slug").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("pull_date", "query_slug").parquet(path))

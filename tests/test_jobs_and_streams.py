@@ -109,10 +109,38 @@ def test_raw_store_replaces_only_relanded_keys(spark, workdir):
     store_raw_landings(spark.createDataFrame(first, schema), path)
     store_raw_landings(spark.createDataFrame([(day, "data-engineer", "gb", 1, dt.datetime(2026, 1, 6, 8), "new")],
                                              schema), path)
+    late = [(day, "data-engineer", "gb", 1, dt.datetime(2026, 1, 4, 8), "older than stored"),
+            (day, "analyst", "gb", 1, dt.datetime(2026, 1, 5, 8), "other search")]
+    store_raw_landings(spark.createDataFrame(late, schema), path)
     stored = {(r["page_number"], r["body"]) for r in spark.read.schema(
         "fetched_at timestamp, body string, pull_date date, query_slug string, country_code string, page_number int"
     ).parquet(path).collect()}
-    assert stored == {(1, "new"), (2, "other page")}
+    assert stored == {(1, "new"), (2, "other page"), (1, "other search")}
+
+
+def test_replay_replaces_staging_when_complete(spark, make_pages, workdir, monkeypatch):
+    from talentflow.sources import sinks
+    from talentflow.sources.layout import Layout
+    job = lambda i, title: {"id": i, "title": title, "company": {"display_name": "Made Up Ltd"}, "created": "2026-01-01"}
+    layout = Layout(root=workdir)
+    staged = lambda: sorted((r["id"], r["source_id"], r["title"]) for r in layout.staging(spark).collect())
+    ingest.ingest_pages(spark, layout, make_pages([("a.json", [job("1", "Old title"), job("2", "Gone")])]))
+    before = staged()
+    pages = make_pages([("b.json", [job("1", "New title"), job("3", "Added"), {"id": None}])])
+
+    def stop(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "append_staging_batch", stop)
+        with pytest.raises(OSError):
+            ingest.replay_pages(spark, layout, pages)
+    assert staged() == before
+    result = ingest.replay_pages(spark, layout, pages)
+    assert [r[1:] for r in staged()] == [("1", "New title"), ("3", "Added")]
+    assert result.counters["records_failed"] == 1
+    ingest.ingest_pages(spark, layout, make_pages([("c.json", [job("3", "Known"), job("4", "Later")])]))
+    assert [r[1] for r in staged()] == ["1", "3", "4"] and len({r[0] for r in staged()}) == 3
 
 
 def test_quarantine_writes_only_files_with_rejects(spark, make_pages, workdir):
