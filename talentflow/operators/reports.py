@@ -39,8 +39,12 @@ def _total_postings(marts: Marts) -> DataFrame:
 
 
 def skill_posting_counts(marts: Marts) -> DataFrame:
-    """Distinct postings per mentioned skill."""
-    return (marts.mentions.select("skill_name", "posting_sk").distinct()
+    """Distinct postings per mentioned skill.
+
+    Repeats go inside each posting's own list, so only counts are shuffled.
+    """
+    names = F.array_distinct(F.transform("skills", lambda e: e["skill_name"]))
+    return (marts.skill_lists.select(F.explode(names).alias("skill_name"))
             .groupBy("skill_name").agg(F.count(F.lit(1)).alias("total_postings")))
 
 
