@@ -61,6 +61,13 @@ def test_repeated_lines(spark):
     assert linededup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_filter_holds_every_place(spark, monkeypatch):
+    monkeypatch.setattr(linededup, "FILTER_BITS", 32768)
+    wanted = [0, 1, 4095, 32767, -3, 5 * 32768 + 77]
+    held = spark.range(-40_000, 40_000).toDF("h").filter(linededup._in_filter(spark.createDataFrame([(h,) for h in wanted], "h long")))
+    assert {r["h"] for r in held.collect()} == {h for h in range(-40_000, 40_000) if h % 32768 in {w % 32768 for w in wanted}}
+
+
 def test_similarity_of_lines():
     rng = random.Random(6)
     a = ["".join(rng.choices("ab é漢😀", k=rng.randint(1, 200))) for _ in range(256)]
