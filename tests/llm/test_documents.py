@@ -61,6 +61,27 @@ def test_repeated_lines(spark):
     assert linededup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_all_similar_lines_of_a_template_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(linededup, "BLOCK", 50)  # the lines take several blocks
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template = word(140)
+    lines = []
+    for _ in range(200):  # pairs at about 0.83, others at about 0.76
+        slot = word(7)
+        lines += [f"{template}{slot}{word(9)}", f"{template}{slot}{word(9)}"]
+    rng.shuffle(lines)
+    sets = [{x[i:i + 6] for i in range(len(x))} for x in lines]
+    likeness = np.array([[len(a & b) / len(a | b) for b in sets] for a in sets])
+    assert np.array_equal(linededup.all_jaccards(lines), likeness)
+    first = np.arange(len(lines))  # of the lines that similar ones connect
+    for a, b in np.argwhere(likeness >= 0.8):
+        first[first == max(first[a], first[b])] = min(first[a], first[b])
+    repeated = set(np.flatnonzero(first != np.arange(len(lines))).tolist())
+    out = linededup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert len(repeated) >= 200 and {r["doc_id"] for r in out.filter("lines_removed = 1").collect()} == repeated
+
+
 def test_filter_holds_every_place(spark, monkeypatch):
     monkeypatch.setattr(linededup, "FILTER_BITS", 32768)
     wanted = [0, 1, 4095, 32767, -3, 5 * 32768 + 77]
