@@ -57,10 +57,16 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("line_no", F.lit(7))
     out = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in linededup.drop_repeated_lines(docs).collect()}
     assert linededup.jaccards([a], [changed])[0] >= 0.8
-    assert out == {1: (f"{a}\n{b}", 0), 2: (f"short\n{c}", 1), 3: ("short", 1), 4: (None, 0), None: (a, 0), 5: ("", 0), 6: ("", 2)}
+    assert out == {1: (f"{a}\n{b}", 0), 2: (f"short\n{c}", 1), 3: ("", 2), 4: (None, 0), None: (a, 0), 5: ("", 0), 6: ("", 2)}
     assert linededup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Page 1\n\nCC BY 4.0"), (2, "Page 2\n\nCC BY 4.0"), (3, "  \n版权所有\n  \n版权所有")], "doc_id long, text string")
+    out = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in linededup.drop_repeated_lines(docs).collect()}
+    assert out == {1: ("Page 1\n\nCC BY 4.0", 0), 2: ("Page 2\n", 1), 3: ("  \n版权所有\n  ", 1)}
+
+
 def test_all_similar_lines_of_a_template_are_linked(spark, monkeypatch):
     monkeypatch.setattr(linededup, "BLOCK", 50)  # the lines take several blocks
     rng = random.Random(7)
