@@ -67,6 +67,12 @@ def test_short_lines_go_if_equal(spark):
     assert out == {1: ("Page 1\n\nCC BY 4.0", 0), 2: ("Page 2\n", 1), 3: ("  \n版权所有\n  ", 1)}
 
 
+def test_case_and_outer_spaces_do_not_count(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\nOne"), (2, "  ALL RIGHTS RESERVED. \n  Two")], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in linededup.drop_repeated_lines(docs).collect()}
+    assert out == {1: "All rights reserved.\nOne", 2: "  Two"}
+
+
 def test_all_similar_lines_of_a_template_are_linked(spark, monkeypatch):
     monkeypatch.setattr(linededup, "BLOCK", 50)  # the lines take several blocks
     rng = random.Random(7)
