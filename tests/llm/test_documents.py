@@ -2,11 +2,13 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from talentflow.llm import chat, contamination, fingerprint, linededup, pii, simhash
 
 
@@ -207,3 +209,11 @@ def test_chat_tables(spark):
     found = {r["conv_id"]: ([tuple(t) for t in r["turns"]], r["loss_text"]) for r in back.collect()}
     said = ("assistant", "yes <|im_end|>")
     assert found == {1: ([("user", ""), said, said], said[1] * 2), 2: ([("", "x")], ""), None: ([("user", "y")], "")}
+
+
+def test_packed_corpus_holds_its_tokens(spark):
+    docs = spark.createDataFrame([(1, "Some words to pack."), (2, None), (3, "word " * 3000)], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(rows) >= 4
+    for r in rows:
+        assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
