@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import contamination, language, linededup, packing, pii, quality, simhash, tokencount
+from talentflow.llm import (contamination, filteraudit, language, linededup, packing, pii, quality, simhash, tokencount,
+                            vectordedup)
 from talentflow.sources.warehouse import read_table
 
 
@@ -81,3 +82,15 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of every vector; only the least of a component is kept."""
+    found = vectordedup.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    return filteraudit.audit_filters(docs, read_table(spark, sf_dir, "labels"))
