@@ -108,15 +108,20 @@ class Box:
         self.share = (2 - 2 * least + SLACK) / blocks
         self.home: list[np.ndarray] | None = None
 
+    def _part(self, turned: np.ndarray) -> np.ndarray:
+        size = turned.shape[1] // self.blocks
+        return turned[:, self.block * size:(self.block + 1) * size]
+
     def _linked(self, units: np.ndarray, turned: np.ndarray, first: int | None) -> tuple[np.ndarray, np.ndarray]:
         """(line, home): pairs that this block counts; from ``first`` on lines are homes, which meet earlier ones only."""
-        home_units, home_turned = self.home[2], self.home[3]
-        own = slice(self.block * turned.shape[1] // self.blocks, (self.block + 1) * turned.shape[1] // self.blocks)
-        a, b = turned[:, own].astype(np.float32), home_turned[:, own].astype(np.float32)
-        near = (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T <= self.share + 1e-5
+        _, _, home_units, home_turned, _, _, met = self.home
+        part = self._part(turned)
+        met = met if first is None else met[:first + len(part)]
+        # One product gives all squared distances: (-2a, |a|^2, 1) by (b, 1, |b|^2).
+        query = np.column_stack([-2 * part, (part ** 2).sum(axis=1), np.ones(len(part))]).astype(np.float32)
+        i, j = np.divmod(np.flatnonzero(query @ met.T <= self.share + 1e-5), len(met))
         if first is not None:
-            near &= np.arange(len(b)) < np.arange(first, first + len(a))[:, None]
-        i, j = np.nonzero(near)
+            i, j = i[j < first + i], j[j < first + i]
         kept = []
         for at in range(0, len(i), 1 << 16):
             p, q = i[at:at + (1 << 16)], j[at:at + (1 << 16)]
@@ -134,7 +139,9 @@ class Box:
         units = unit(vectors)
         turned, first = rotated(units), None
         if not visiting:
-            new = [ids, copies, units, turned, np.zeros(len(ids), np.int64), np.arange(len(ids))]
+            part = self._part(turned)
+            met = np.column_stack([part, np.ones(len(ids)), (part ** 2).sum(axis=1)]).astype(np.float32)
+            new = [ids, copies, units, turned, np.zeros(len(ids), np.int64), np.arange(len(ids)), met]
             first = len(self.home[0]) if self.home else 0
             if self.home:
                 new[5] += first
@@ -142,7 +149,7 @@ class Box:
             self.home = new
         elif self.home is None:
             return [np.zeros(0, np.int64)] * 3
-        home_ids, home_copies, _, _, links, parent = self.home
+        home_ids, home_copies, _, _, links, parent, _ = self.home
         out = []
         for at in range(0, len(ids), AT_ONCE):
             here = slice(at, at + AT_ONCE)
@@ -163,7 +170,7 @@ class Box:
         """[src, dst, links] of the vectors living here that have links."""
         if self.home is None:
             return [np.zeros(0, np.int64)] * 3
-        ids, _, _, _, links, parent = self.home
+        ids, _, _, _, links, parent, _ = self.home
         linked = np.flatnonzero((links > 0) | (parent != np.arange(len(parent))))
         return [ids[linked], ids[_root(parent, linked)], links[linked]]
 
@@ -217,7 +224,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float, blocks: int) -> DataFr
             .mapInArrow(search, "src long, dst long, links long"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, blocks: int = 8, vector: str = "embedding",
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, blocks: int = 4, vector: str = "embedding",
                            key: str = "vec_id") -> DataFrame:
     """(key, n_links, component_id): for each vector how many others have a cosine
     of ``least_cosine`` or more with it, and the least key that links reach.
