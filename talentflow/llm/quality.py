@@ -192,11 +192,18 @@ def fit(texts: list[str | None], labels: list[int], class_counts: dict, epochs:
     return model
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = 1500, text: str = "text", label: str = "quality",
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500, text: str = "text", label: str = "quality",
                       key: str = "doc_id") -> QualityModel:
-    """Fit on at most ``per_label`` texts of each label (0 or 1); other labels teach nothing."""
-    rows, counts = labelled_sample(labelled.filter(F.col(label).isin(0, 1)).select(text, label, key), label, key, per_label)
-    return fit([r[text] for r in rows], [r[label] for r in rows], counts)
+    """Fit on the texts of at most ``per_label`` rows of each label (0 or 1); other labels teach nothing.
+
+    The rows are drawn from ``labels`` alone; then only their texts are read.
+    """
+    drawn, counts = labelled_sample(labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(label, key), label, key, per_label)
+    place = {r[key]: (i, r[label]) for i, r in enumerate(drawn)}
+    keys = docs.sparkSession.createDataFrame([(k,) for k in place], labels.select(key).schema)
+    texts = docs.select(key, text).join(F.broadcast(keys), key).collect()  # 2 x per_label keys at most
+    rows = sorted(((*place[r[key]], r[text]) for r in texts), key=lambda r: (r[0], r[2] or ""))
+    return fit([t for _, _, t in rows], [y for _, y, _ in rows], counts)
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:

@@ -30,7 +30,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside one of five folds."""
     docs = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").filter(_fold(5) != 0)
-    model = quality.fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality_model(docs, labels)
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
