@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from talentflow.llm.batches import limit_batch_bytes
 from talentflow.llm.tokencount import PATTERN, byte_signs
@@ -42,6 +43,12 @@ def _encoding(name: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=PATTERN.pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(2)
+def _slow_encoding(name: str) -> Tokenizer:
+    """The same file read by a library that is slower but takes any text."""
+    return Tokenizer.from_file(SparkFiles.get(name))
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, end_id: int = 0,
                  text: str = "text", key: str = "doc_id", with_ids: bool = False) -> DataFrame:
     """One row per piece: key, piece, start, length, ids_crc32 and, if wanted, ids.
@@ -59,7 +66,11 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, en
     def encode(texts: pd.Series) -> pd.DataFrame:
         encoding, rows = _encoding(name), []
         for value in texts:
-            ids = np.append(encoding.encode_to_numpy(value or "", allowed_special="all", disallowed_special=()), end_id)
+            try:
+                ids = encoding.encode_to_numpy(value or "", allowed_special="all", disallowed_special=())
+            except ValueError:  # its word splitter gives up on about a million spaces in a row
+                ids = _slow_encoding(name).encode(value, add_special_tokens=False).ids
+            ids = np.append(ids, end_id)
             ids = ids.astype("<u4")
             first = len(ids) % capacity or capacity
             cuts = [ids[:first], *(ids[i:i + capacity] for i in range(first, len(ids), capacity))]
@@ -126,33 +137,36 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece", "ids_crc32")) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``: every piece once, no gaps, no overlap.
 
-    ``pieces`` needs a ``length`` of 1 to ``capacity``. They are read twice, so
-    pass a stored table. Equal rows are interchangeable. Pieces of one length
-    are ranked in ``SPREAD`` groups, so a length that most pieces have is not
-    ranked in one task.
+    ``pieces`` needs a ``length`` of 1 to ``capacity``. They are read more than
+    once, so pass a stored table. Equal rows are interchangeable. A piece that
+    fills a sequence gets one of its own where it lies, with a number below
+    zero. The others of a length are ranked in ``SPREAD`` groups, so a length
+    that many pieces have is not ranked in one task.
     """
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(SPREAD)).cast("int"))
+    spark = pieces.sparkSession
+    own = [F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
+    full = pieces.filter(F.col("length") == capacity).select(*own, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    dealt = pieces.filter(F.col("length") < capacity).withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(SPREAD)).cast("int"))
     sizes = dealt.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n")).collect()
     counts: Counter = Counter()
-    first_rank = np.zeros((capacity + 1, SPREAD), np.int64)
+    firsts = []
     for r in sorted(sizes, key=lambda r: (r["length"], r["_group"])):
-        first_rank[r["length"], r["_group"]] = counts[r["length"]]
+        firsts.append((r["length"], r["_group"], counts[r["length"]]))
         counts[r["length"]] += r["n"]
-    plan = plan_sequences(dict(counts), capacity)
-    starts = plan[:, 0] << 44 | plan[:, 1]
-
-    @F.pandas_udf("struct<sequence_id:long, offset:long>")
-    def place(length: pd.Series, group: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        size = length.to_numpy()
-        among = first_rank[size, group.to_numpy()] + rank.to_numpy() - 1
-        line = plan[np.searchsorted(starts, size << 44 | among, side="right") - 1]
-        run, slot = np.divmod(among - line[:, 1], line[:, 2])
-        return pd.DataFrame({"sequence_id": line[:, 3] + run, "offset": line[:, 4] + slot * size})
-
-    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order)))
-    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return (ranked.select(*own, place("length", "_group", F.col("_rank").cast("long")).alias("_place"))
-            .select(*own, "_place.sequence_id", "_place.offset"))
+    lines: dict[int, list] = {}
+    for length, *line in plan_sequences(dict(counts), capacity).tolist():
+        lines.setdefault(length, []).append(tuple(line))
+    # Both tables are bounded by the capacity: SPREAD rows a length, and a plan row a length.
+    firsts = spark.createDataFrame(firsts, "length long, _group int, _first long")
+    plan = spark.createDataFrame(list(lines.items()), "length long, _lines array<struct<rank:long,pieces:long,sequence:long,offset:long>>")
+    rank = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order))
+    among, line = F.col("_among"), F.col("_line")
+    placed = (dealt.withColumn("_rank", rank).join(F.broadcast(firsts), ["length", "_group"]).join(F.broadcast(plan), "length")
+              .withColumn("_among", F.col("_first") + F.col("_rank") - 1)
+              .withColumn("_line", F.element_at(F.filter("_lines", lambda x: x["rank"] <= among), -1)).withColumn("_among", among - line["rank"])
+              .select(*own, (line["sequence"] + F.floor(among / line["pieces"])).alias("sequence_id"),
+                      (line["offset"] + among % line["pieces"] * F.col("length")).alias("offset")))
+    return placed.unionByName(full)
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, end_id: int = 0, text: str = "text",

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from talentflow.llm import language, packing, quality, tokencount
@@ -106,3 +107,21 @@ def test_packed_pieces_hold_the_library_ids(spark, vocabulary):
     assert found == {k: library.encode(t or "", add_special_tokens=False).ids + [0] for k, t in rows if k != 2}
     assert sum(r["doc_id"] == 2 for r in packed) == 2
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
+
+
+def test_packing_takes_a_million_spaces(spark, vocabulary):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = {r["doc_id"]: r["n"] for r in packing.pack_documents(docs, vocabulary).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    library = Tokenizer.from_file(vocabulary)
+    assert packed == {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
+def test_quality_reads_labels_of_documents(spark):
+    good, poor = "a calm sentence about rivers and trees", "BUY now!!! $$$ click click"
+    docs = spark.createDataFrame([(i, [good, poor][i % 2] + f" {i}") for i in range(60)] + [(60, None), (None, good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)] + [(99, 1), (None, 1), (41, None)], "doc_id long, quality int")
+    scored = quality.score_quality(docs.withColumn("score", F.lit("own")), quality.fit_quality_model(docs, labels)).collect()
+    assert len(scored) == 62 and all(0 <= r["score"] <= 1 for r in scored)
+    assert all(r["predicted"] == 1 - r["doc_id"] % 2 for r in scored if r["doc_id"] is not None and r["doc_id"] < 60)
+    assert quality.score_quality(docs.limit(0), quality.fit_quality_model(docs, labels.limit(0))).count() == 0
