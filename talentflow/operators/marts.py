@@ -61,6 +61,11 @@ def skill_elements(skills: Column) -> Column:
     return F.filter(numbered, lambda e: e["skill_name"].isNotNull() & (e["skill_name"] != F.lit("")))
 
 
+def skill_names(skills: Column) -> Column:
+    """The different normalised skill names of a posting; none for a null array."""
+    return F.coalesce(F.array_distinct(F.transform(skill_elements(skills), lambda e: e["skill_name"])), F.array().cast("array<string>"))
+
+
 def posting_skills_unnested(raw: DataFrame) -> DataFrame:
     """One row per non-blank skill element of each staging row."""
     return (raw.select(F.col("id").alias("posting_sk"), "source_id", F.col("pull_batch_id").alias("batch_id"),
