@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from talentflow.sources.landed import ARRIVAL_ORDER, RECORD_KEY
 
 
-def first_valid_per_id(valid: DataFrame, payload: tuple[str, ...] = ("record",)) -> DataFrame:
-    """One row per ``source_id``: the first valid record in arrival order.
+def first_valid_per_id(valid: DataFrame, payload: tuple[str, ...] = ("record",),
+                       order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
+    """One row per ``source_id``: the first valid record in ``order``.
 
-    Arrival order is fetched_at, file_name, country_code, page_number, position.
+    By default that is arrival: fetched_at, file_name, country_code, page_number, position.
     ``occurrences`` counts the valid records with that id.
     """
     keep = [c for c in (*RECORD_KEY, *payload) if c != "source_id"]
-    winner = F.min_by(F.struct(*keep), F.struct(*ARRIVAL_ORDER))
+    winner = F.min_by(F.struct(*keep), F.struct(*order))
     return (valid.groupBy("source_id")
             .agg(winner.alias("w"), F.count(F.lit(1)).alias("occurrences"))
             .select("source_id", "w.*", "occurrences"))

@@ -70,11 +70,12 @@ def validation_result(records: DataFrame) -> DataFrame:
     return validate_records(records).select(*RECORD_KEY, "source_id", "is_valid", "failure_reasons")
 
 
-def quarantine_rows(validated: DataFrame) -> DataFrame:
-    """Invalid records with reasons and the untouched record, batch = file stem."""
+def quarantine_rows(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Invalid records with reasons and the untouched record, batch = file stem,
+    and the ``keep`` columns."""
     rec = F.col("record")
     return (validated.filter(~F.col("is_valid"))
-            .select(*RECORD_KEY,
+            .select(*RECORD_KEY, *keep,
                     F.regexp_replace("file_name", "\\.json$", "").alias("batch"),
                     "source_id",
                     F.when(V.is_object(rec), V.string_or_null(V.field(rec, "$.title"))).alias("title"),
