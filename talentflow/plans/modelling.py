@@ -24,13 +24,13 @@ def marts_of(spark: SparkSession, root: str, taxonomy: Taxonomy | None = None) -
 
 
 def stored_marts_of(spark: SparkSession, root: str) -> M.Marts:
-    """The marts over a stored copy of the current postings.
+    """The marts over a stored copy of the current postings, without their descriptions.
 
-    Checks and data tests read the fact and the bridge many times; the ranking
-    of posting versions behind them then runs once.
+    Checks and data tests read the fact and the bridge many times, but never
+    that text; the ranking of posting versions behind them then runs once.
     """
     raw, path = staging(spark, root), scratch_path(spark, "current-postings")
-    M.current_postings(raw).write.parquet(path)
+    M.current_postings(raw).withColumn("description", F.lit(None).cast("string")).write.parquet(path)
     return M.Marts.from_staging(raw, current=spark.read.parquet(path))
 
 

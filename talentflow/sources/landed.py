@@ -6,6 +6,8 @@ country, page, fetch time, search term, pull date) and its untouched JSON body.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,16 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     body is not valid JSON).
 
     The parser stops at the end of the first value. The body is therefore read
-    as the first of two elements of an array: only if the second is the one
-    put there is the body one JSON value and nothing else. Of a repeated key
+    as the first of two elements of an array: only if the second is the mark
+    put there is the body one JSON value and nothing else. The mark is drawn
+    anew each time, so that no body can hold it. Of a repeated key
     the last value counts, which is a setting of the session.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    mark = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{mark}"]')))
     parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    whole = (F.size(parts) == 2) & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == "end", F.lit(False))
+    whole = (F.size(parts) == 2) & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.lit(False))
     return (distinct_pages(pages).withColumn("_parts", F.when(whole, parts))
             .withColumn("doc", F.try_element_at("_parts", F.lit(1))).drop("_parts"))
 

@@ -17,3 +17,10 @@ def test_bodies(spark, make_pages):
 def test_line_break_after_time(spark):
     df = spark.createDataFrame([("2026-10-01",), ("2026-10-01\n",)], "t string")
     assert [r[0] for r in df.select(iso_wall_clock(F.col("t"))).collect()][1] is None
+
+
+def test_body_with_an_end_of_its_own(spark, make_pages):
+    # Made up to look complete to a parser that expects a fixed end mark.
+    pages = make_pages([("sly", '{"results": [{"id": 1}]},"end"] garbage'), ("good", '[{"id": 2}]')])
+    assert [r["file_name"] for r in scan_landed_records(pages).collect()] == ["good"]
+    assert [r["file_name"] for r in unreadable_landings(pages).collect()] == ["sly"]
