@@ -199,7 +199,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, least: int = 10,
             rows.append((len(words), [{"start": a, "end": b} for a, b in merged], sorted(map(str, items))))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
-    return docs.select(*own, match(F.col(text)).alias("_m")).select(*own, "_m.n_words", "_m.spans", "_m.items")
+    return docs.select(*own, match.asNondeterministic()(F.col(text)).alias("_m")).select(*own, "_m.n_words", "_m.spans", "_m.items")
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, least: int = 10, most_covered: float = 0.5,
@@ -220,7 +220,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, least: int = 10
         return pd.Series([_without(t, s) if len(s) else t for t, s in zip(texts, spans)], dtype=object)
 
     kept = marked.filter(hit <= F.col("n_words") * most_covered)
-    kept = kept.withColumn(text, F.when(F.size("spans") > 0, cut(F.col(text), "spans")).otherwise(F.col(text)))
+    kept = kept.withColumn(text, F.when(F.size("spans") > 0, cut(F.when(F.size("spans") > 0, F.col(text)), "spans")).otherwise(F.col(text)))
     return kept.drop(*marks).withColumnsRenamed({v: k for k, v in clash.items()}).select(*docs.columns)
 
 

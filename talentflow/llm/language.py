@@ -194,7 +194,8 @@ def language_of(text: Column, model: ByteConvNet) -> Column:
         names, scores = model.classify(texts.tolist())
         return pd.DataFrame({"lang": names, "score": scores})
 
-    return classify(text)
+    # So marked, texts are not classified again for a filter on the result.
+    return classify.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: ByteConvNet, text: str = "text") -> DataFrame:
