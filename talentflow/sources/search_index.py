@@ -37,7 +37,7 @@ class SearchIndex:
         text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
         words = postings.select("source_id", "title", words_of(text).alias("words"))
         entries = (words.select("source_id", "title", F.size("words").alias("length"), F.explode("words").alias("word"))
-                   .groupBy("source_id", "word").agg(F.count(F.lit(1)).alias("n"), F.first("length").alias("length"), F.first("title").alias("title"))
+                   .groupBy("source_id", "title", "length", "word").agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("share", _share("word")))
         entries.hint("rebalance", "share").sortWithinPartitions("share", "word").write.mode("overwrite").partitionBy("share").parquet(self._path("entries"))
         words.agg(F.count(F.lit(1)).alias("postings"), F.avg(F.size("words")).alias("mean_length")).write.mode("overwrite").parquet(self._path("totals"))
