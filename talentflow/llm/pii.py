@@ -13,6 +13,7 @@ they are. Texts are handled by DataFrame expressions only.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,41 +29,100 @@ BASE = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_TOKEN = r"A-Za-z0-9_/+=-"
+_STREET = r"Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Dr|Court|Ct|Way|Place|Pl|Square|Sq|Terrace"
 # Patterns of candidates that need a decision.
 CANDIDATES = {
-    "email": rf"(?i)\b[A-Z0-9._%+-]{{2,40}} ?[\[(] ?at ?[\])] ?[A-Z0-9-]{{2,40}}(?: ?[\[(] ?dot ?[\])] ?[A-Z0-9-]{{2,20}}){{1,3}}\b",
+    "email": rf"(?i)(?<![{_NAME}])[{_NAME}]++ ?[\[(] ?at ?[\])] ?[A-Z0-9-]++(?: ?[\[(] ?dot ?[\])] ?[A-Z0-9-]++)++",
     "phone": r"(?<![0-9+(.-])(?<![0-9+] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])(?![.-][0-9])",
+    "address": rf"(?<![0-9A-Za-z.,])[0-9]{{1,5}}[A-Za-z]? (?:[A-Z][a-z]++ ){{1,3}}(?:{_STREET})\b"
+               r"(?:,? (?:Apt|Suite|Unit)\.? [0-9A-Z]++)?(?:, [A-Z][a-z]++(?: [A-Z][a-z]++)?+,? (?:[A-Z]{2} )?[0-9]{5})?",
+    "name": r"(?=\p{Lu}\p{Ll})(?<= )(?<=\b(?:Mr|Mrs|Ms|Dr|Prof)\.? |\b[Nn]ame(?: is|:) |\bDear )\p{Lu}\p{Ll}++(?: \p{Lu}\.)?(?:[ -]\p{Lu}\p{Ll}++)++",
+    "secret": rf"(?<=[:= \"'])(?<=(?i:password|passwd|passphrase|pwd) ?[:=] ?[\"']?)[^\s\"']{{6,}}+"
+              rf"|(?<![.@{_TOKEN}])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[{_TOKEN}]{{16,}}+",
 }
+# A cheap test that every text with such a candidate passes.
+_MAY_HOLD = {
+    "email": r"(?i)[\[(] ?at ?[\])]",
+    "phone": r"[0-9]{3}[ .-][0-9]{4}",
+    "address": rf"[a-z] (?:{_STREET})\b",
+    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|[Nn]ame|Dear)\b",
+    "secret": rf"(?i:passw|passphrase|pwd)|[{_TOKEN}]{{16}}",
+}
+#: Characters before a candidate in which labelers look for cues.
 CONTEXT = 24
-_CUES = {
-    "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach|address|kontakt|correo|courriel)\b[^.\n]*$",
-    "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|contact|ring|telefon|tel[eé]fono|t[eé]l[eé]phone)\b[^.\n]*$",
+
+# What the labelers go by: the form of a candidate, known words and numbers in
+# it, and cues for and against in what stands before.
+_FORM = {
+    "email": r"(?i)dot ?[\])] ?[a-z]{2,6}$",
+    "phone": r"^\([2-9]|^[2-9][0-9]{2}([ .-])[2-9][0-9]{2}\1",
+    "address": r"[0-9]{5}$|(?:Apt|Suite|Unit)\b",
+    "name": r"^\S+(?: \p{Lu}\.)? \S+$",
+    "secret": r"^(?=.*[0-9].*[0-9])(?=.*[a-z].*[A-Z]|.*[A-Z].*[a-z])[^/]*+(?:/[^/]*+)?+$|[0-9][a-z]+[0-9]+[a-z]+[0-9]|[!$%^&*?#@]",
 }
-_AGAINST = r"(?i)\b(?:id|isbn|order|version|invoice|serial|part|no|ticket|total)\b[^.\n]{0,6}$"
 _KNOWN = {
     "email": r"(?i)(?:gmail|yahoo|hotmail|outlook|mail|example)|(?:com|org|net|edu|de|fr|es|uk)$",
     "phone": r"^\(?(?:800|888|877|866|212|213|310|312|415|555|617|646|702|718|917)\)?|555[ .-][0-9]{4}$",
+    "address": r"\b(?:Main|Oak|Park|Elm|Maple|Cedar|Pine|Washington|Lake|Hill|Church|High|Station|Mill|King|Queen|Broad|Market)\b",
+    "name": r"^(?:James|John|Robert|Michael|David|William|Mary|Maria|Anna|Linda|Susan|Sarah|Laura|Peter|Paul|Thomas|Daniel|Jose|Juan|Carlos"
+            r"|Pierre|Jean|Marie|Hans|Klaus|Emma|Julia|Ahmed|Mohammed|Fatima|Wei|Li|Yuki|Ivan|Olga|Elena|Jane|Alice|Karen|Lisa|Mark)\b",
+    "secret": r"^(?:AKIA|ASIA|AIza|eyJ|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|pk_|rk_|hf_|npm_)",
+}
+_CUES = {
+    "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach|address|kontakt|correo|courriel)\b[^.\n]*$",
+    "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|contact|ring|telefon|tel[eé]fono|t[eé]l[eé]phone)\b[^.\n]*$",
+    "address": r"(?i)\b(?:address|live[sd]?|living|home|ship|deliver|mail|send|resid\w+|moved|visit)\b[^.\n]*$",
+    "name": r"(?i)\b(?:name|dear|patient|customer|client|contact|applicant|mrs?|ms|dr)\b[^\n]*$",
+    "secret": r"(?i)(?:passw|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer|login)[^\n]*$",
 }
+_AGAINST = {
+    "address": r"(?i)\b(?:page|section|chapter|figure|table|scene|since|in)\b[^.\n]{0,3}$",
+    "name": r"(?i)\b(?:file|brand|product|company|song|film|book|class)\b[^.\n]*$",
+    "secret": r"(?i)(?:\b(?:sha[0-9-]*|md5|hash|commit|checksum|digest|uuid|id|version|revision|doi|isbn|file|branch)\b[^.\n]{0,6}|[:/.#?&]/*)$",
+} | dict.fromkeys(("email", "phone"), r"(?i)\b(?:id|isbn|order|version|invoice|serial|part|no|ticket|total)\b[^.\n]{0,6}$")
+#: Order of spans in results.
+ALL_KINDS = (*KINDS, "address", "name", "secret")
+#: Numbers that are summed at once; see ``_running_totals``.
+_BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, also where lambdas read it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_totals(sizes: Column) -> Column:
+    """The sum of each number and all before it.
+
+    Arrays grow by copying, so totals are made in blocks, then moved by what
+    comes before their block. This keeps texts with very many matches cheap.
+    """
+    add = lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + x))
+    zero = F.array(F.lit(0))
+
+    def join(blocks: Column) -> Column:
+        before = F.aggregate(blocks, zero, lambda out, b: add(out, F.element_at(b, -1)))
+        moved = F.zip_with(blocks, before, lambda b, o: F.transform(F.slice(b, F.lit(2), F.size(b)), lambda x: x + o))
+        return F.flatten(F.filter(moved, lambda b: b.isNotNull()))
+
+    return _with(sizes, lambda all_: _with(
+        F.transform(F.sequence(F.lit(1), F.size(all_) + 1, F.lit(_BLOCK)), lambda i: F.aggregate(F.slice(all_, i, F.lit(_BLOCK)), zero, add)), join))
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
-    """array<struct<kind, start, end, value>>: matches with their places in code points.
+    """array<struct<kind, start, end, value, gap>>: matches, their places in code points, and what lies before each.
 
     What lies between matches gives the places: splitting and extracting by
     the same pattern take the same matches.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("out"))
+    pairs = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                                lambda v, g: F.struct(v.alias("value"), g.alias("gap"))), lambda p: p["value"].isNotNull())
 
-    def step(so_far: Column, pair: Column) -> Column:
-        begin = so_far["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["out"], F.array(span)).alias("out"))
+    def place(p: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"), p["gap"].alias("gap"))
 
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, start, step, lambda s: s["out"])
+    return _with(pairs, lambda all_: F.zip_with(all_, _running_totals(F.transform(all_, lambda p: F.length(p["gap"]) + F.length(p["value"]))), place))
 
 
 def _digits(value: Column) -> Column:
@@ -87,7 +147,7 @@ def _holds(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$")
     if kind == "card":
-        return F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False)
+        return F.when((F.length(value) >= 16) & F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(8, 15)
     return F.lit(True)
@@ -105,18 +165,21 @@ def sure_spans(text: Column) -> Column:
 
     def of(kind: str) -> Column:
         spans = F.filter(_spans(text, BASE[kind], kind), lambda s: _holds(kind, s["value"]))
-        return F.when(_hint(kind, text), spans).otherwise(none)
+        return F.when(_hint(kind, text), F.transform(spans, lambda s: s.dropFields("gap"))).otherwise(none)
 
     return F.concat(*map(of, KINDS))
 
 
 def candidate_spans(text: Column) -> Column:
-    """Spans that may be personal data, with what stands before each."""
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    hints = {"email": text.rlike(r"(?i)[\[(] ?at ?[\])]"), "phone": text.rlike(r"[0-9]{3}[ .-][0-9]{4}")}
-    found = F.concat(*[F.when(hints[k], _spans(text, CANDIDATES[k], k)).otherwise(none) for k in CANDIDATES])
-    return F.transform(found, lambda s: s.withField("before", F.substring(
-        text, F.greatest(F.lit(1), s["start"] + 1 - CONTEXT), F.least(s["start"], F.lit(CONTEXT)))))
+    """Spans that may be personal data, with the characters ``before`` each, back to the last but one of its kind at most."""
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
+
+    def look_back(spans: Column) -> Column:
+        last = lambda i, field: F.coalesce(F.get(spans, i - 1)[field], F.lit(""))
+        return F.transform(spans, lambda s, i: s.dropFields("gap").withField(
+            "before", F.substring(F.concat(last(i, "gap"), last(i, "value"), s["gap"]), -CONTEXT, CONTEXT)))
+
+    return F.concat(*[F.when(text.rlike(_MAY_HOLD[k]), _with(_spans(text, CANDIDATES[k], k), look_back)).otherwise(none) for k in CANDIDATES])
 
 
 def votes(span: Column) -> Column:
@@ -124,12 +187,11 @@ def votes(span: Column) -> Column:
 
     In order: form, gazetteer, cue before it, warning before it.
     """
-    value, before, mail = span["value"], span["before"], span["kind"] == "email"
-    well_formed = F.when(mail, value.rlike(r"(?i)dot ?[\])] ?[a-z]{2,6}$")).otherwise(value.rlike(r"^\([2-9]|^[2-9][0-9]{2}([ .-])[2-9][0-9]{2}\1"))
-    known = F.when(mail, value.rlike(_KNOWN["email"])).otherwise(value.rlike(_KNOWN["phone"]))
-    cue = F.when(mail, before.rlike(_CUES["email"])).otherwise(before.rlike(_CUES["phone"]))
-    return F.array(F.when(well_formed, 1).otherwise(-1), F.when(known, 1).otherwise(0), F.when(cue, 1).otherwise(0),
-                   F.when(before.rlike(_AGAINST), -1).otherwise(0))
+    def fits(patterns: dict[str, str], part: str) -> Column:
+        return F.coalesce(*[F.when(span["kind"] == k, span[part].rlike(p)) for k, p in patterns.items()])
+
+    return F.array(F.when(fits(_FORM, "value"), 1).otherwise(-1), F.when(fits(_KNOWN, "value"), 1).otherwise(0),
+                   F.when(fits(_CUES, "before"), 1).otherwise(0), F.when(fits(_AGAINST, "before"), -1).otherwise(0))
 
 
 def estimate_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -169,34 +231,40 @@ def train_classifier(patterns: dict[tuple[int, ...], int], belief: dict[tuple[in
     return weights
 
 
-def fit_span_classifier(docs: DataFrame, text: str = "text") -> list[float]:
-    """Weights for ``personal_data_of`` from the candidates of all documents."""
-    each = docs.select(F.explode(candidate_spans(F.coalesce(F.col(text), F.lit("")))).alias("span")).select(votes(F.col("span")).alias("v"))
-    patterns = {tuple(r["v"]): r["n"] for r in each.groupBy("v").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return train_classifier(patterns, estimate_reliability(patterns))
+def fit_span_classifier(docs: DataFrame, text: str = "text") -> dict[str, list[float]]:
+    """Weights for ``find_personal_data`` by kind, from the candidates of all documents.
+
+    Labelers are judged for each kind apart, as a cue that is sure for one may mislead for another.
+    """
+    each = docs.select(F.explode(candidate_spans(F.coalesce(F.col(text), F.lit("")))).alias("span")).select("span.kind", votes(F.col("span")).alias("v"))
+    patterns: dict[str, dict[tuple[int, ...], int]] = {}
+    for r in each.groupBy("kind", "v").agg(F.count(F.lit(1)).alias("n")).collect():
+        patterns.setdefault(r["kind"], {})[tuple(r["v"])] = r["n"]
+    return {k: train_classifier(p, estimate_reliability(p)) for k, p in patterns.items()}
 
 
-def find_personal_data(docs: DataFrame, weights: list[float], text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text: str = "text") -> DataFrame:
     """The rows with ``base_spans`` and ``spans`` (kind, start, end, value); columns of these names are replaced.
 
     Places count code points; ends are exclusive. ``spans`` adds to the sure
     ones the candidates that the classifier accepts and that overlap none of
-    them. Null and empty texts have no spans.
+    them; kinds without weights add nothing. Spans are in the order of
+    ``ALL_KINDS``, then by place. Null and empty texts have no spans.
     """
     own = [c for c in docs.columns if c not in ("base_spans", "spans")]
     value = F.coalesce(F.col(text), F.lit(""))
 
     def accepted(span: Column) -> Column:
-        terms = [F.lit(w) * votes(span)[i] for i, w in enumerate(weights[1:])]
-        return F.lit(weights[0]) + sum(terms, F.lit(0.0)) > 0
-
-    found = docs.select(*own, sure_spans(value).alias("base_spans"), candidate_spans(value).alias("_more"))
-    more = F.filter("_more", lambda s: accepted(s) & ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    place = {k: i for i, k in enumerate(KINDS)}
-    rank = lambda s: F.when(s["kind"] == "email", place["email"]).when(s["kind"] == "ip", place["ip"]).when(
-        s["kind"] == "card", place["card"]).otherwise(place["phone"])
+        def score(said: Column) -> Column:
+            sums = [F.when(span["kind"] == k, sum((F.lit(x) * said[i] for i, x in enumerate(w[1:])), F.lit(w[0]))) for k, w in weights.items()]
+            return F.coalesce(*sums, F.lit(-1.0))
+        return _with(votes(span), score) > 0
+
+    found = docs.select(*own, sure_spans(value).alias("base_spans"), F.filter(candidate_spans(value), accepted).alias("_more"))
+    more = F.filter("_more", lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    rank = F.array(*map(F.lit, ALL_KINDS))
     keyed = F.transform(F.concat("base_spans", F.transform(more, lambda s: s.dropFields("before"))),
-                        lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s.alias("span")))
+                        lambda s: F.struct(F.array_position(rank, s["kind"]).alias("rank"), s["start"].alias("start"), s.alias("span")))
     return found.select(*own, "base_spans", F.transform(F.array_sort(keyed), lambda k: k["span"]).alias("spans"))
 
 

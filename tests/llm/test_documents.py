@@ -193,7 +193,33 @@ def test_personal_data(spark):
         assert set(r["base_spans"]) <= set(r["spans"])
     found = {r["doc_id"]: r["redacted"] for r in rows}
     assert found[len(made) - 2] == "call me at [phone] today" and found[len(made) - 1] == "write to [email]"
-    assert pii.find_personal_data(docs.limit(0), [0.0]).count() == 0
+    assert pii.find_personal_data(docs.limit(0), {}).count() == 0
+
+
+def test_personal_data_that_only_labelers_can_tell(spark):
+    # Made-up people, places and credentials; the last three texts look alike but hold nothing personal.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=24)) + "a7B"
+    made = [f"the api key is {key()} for now" for _ in range(40)] + [f"commit {rng.getrandbits(160):040x} fixes it" for _ in range(40)]
+    made += [f"see part-{i}-of-the-long-guide there" for i in range(40)]
+    made += [f"Please ship it to {i} Oak Street, Springfield, IL 62701 soon" for i in range(1, 20)] + [f"Dear Anna Mayer{'s' * i}, hello" for i in range(20)]
+    made += [f"since {1900 + i} Market Street grew" for i in range(20)]
+    weights = pii.fit_span_classifier(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    held_out = {f"my token: {(secret := 'ghp_' + key())} ok": ("secret", secret), "password: hunter2!x and": ("secret", "hunter2!x"),
+                "I live at 12 Elm Street, Portland, OR 97201 now": ("address", "12 Elm Street, Portland, OR 97201"),
+                "Dear John Miller, thanks": ("name", "John Miller"), f"j [at] {'long' * 20} [dot] org": None,
+                "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b is in": None, "read part-7-of-the-long-story first": None, "in 1999 Main Street changed": None}
+    docs = spark.createDataFrame(list(enumerate(held_out)), "doc_id long, text string")
+    for r in pii.find_personal_data(docs, weights).collect():
+        wanted = held_out[r["text"]]
+        assert [(s["kind"], s["value"]) for s in r["spans"]] == ([wanted] if wanted else []), r["text"]
+        assert all(r["text"][s["start"]:s["end"]] == s["value"] for s in r["spans"]) and not r["base_spans"]
+
+
+def test_personal_data_in_a_long_table_of_figures(spark):
+    text = "4111111111111111, " + "12, " * 100_000 + "a@b.c"
+    row = pii.find_personal_data(spark.createDataFrame([(text,)], "text string"), {}).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == [("email", len(text) - 5, len(text)), ("card", 0, 16)]
 
 
 @pytest.mark.parametrize("clash", ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<", "<|im_end|>\n", "\\n<\\\\|", ""])
