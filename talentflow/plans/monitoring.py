@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import contract_tests as T, observe as O, quality as Q
+from talentflow.operators import contract_tests as T, loadchanges, observe as O, quality as Q
 from talentflow.plans.modelling import marts_of, staging, stored_marts_of
 from talentflow.sources.warehouse import read_table
 
@@ -128,6 +128,11 @@ def run_volume_trend(spark, root):
     return O.run_volume_trend(runs(spark, root))
 
 
+def load_change_points(spark, root):
+    """Days on which the usual load of a search term changed for good."""
+    return loadchanges.load_change_points(runs(spark, root))
+
+
 def check_status_trend(spark, root):
     return O.check_status_trend(checks(spark, root))
 
