@@ -11,14 +11,15 @@ are confirmed with the exact Jaccard similarity of their shingle sets.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentflow.functions.text import WHITESPACE_CLASS, collapse_ws
-from talentflow.session import shared_dir
+from talentflow.session import scratch_path, shared_dir
 
 
 def title_norm(col: Column) -> Column:
@@ -97,43 +98,66 @@ def duplicate_posting_clusters(postings: DataFrame, min_description: int = 200)
             .select(F.col("v").alias("source_id"), F.col("label").alias("cluster_id"), "cluster_size"))
 
 
-def shingle_sets(postings: DataFrame, k: int = 5) -> DataFrame:
-    """(source_id, shingles): hashed sets of k consecutive lower-cased words;
-    descriptions with fewer than k words are left out."""
-    words = F.filter(F.split(F.lower(F.coalesce("description", F.lit(""))), f"{WHITESPACE_CLASS}+"),
-                     lambda w: w != "")
-    docs = postings.select("source_id", words.alias("w")).filter(F.size("w") >= k)
-    shingles = F.expr(f"array_distinct(transform(sequence(0, size(w) - {k}), "
-                      f"i -> xxhash64(array_join(slice(w, i + 1, {k}), ' '))))")
-    return docs.select("source_id", F.array_sort(shingles).alias("sh"))
+def description_words(description: Column) -> Column:
+    """Lower-cased words of a description; none for a null one."""
+    return F.filter(F.split(F.lower(F.coalesce(description, F.lit(""))), f"{WHITESPACE_CLASS}+"), lambda w: w != "")
+
+
+def shingle_set(words: Column, k: int = 5) -> Column:
+    """Hashed set of the runs of k consecutive words; there must be k at least."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(words) - k),
+                                        lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, k), " "))))
 
 
 # Multipliers and offsets of the multiply-shift hash family behind the MinHash
 # signature, drawn once from a fixed seed so that signatures are reproducible.
 _RNG = np.random.default_rng(20240611)
-_MULT = _RNG.integers(1, 2**63 - 1, size=1024, dtype=np.int64).astype(np.uint64) | np.uint64(1)
-_ADD = _RNG.integers(0, 2**63 - 1, size=1024, dtype=np.int64).astype(np.uint64)
-
-
-def _signature(hashes: np.ndarray, n: int) -> np.ndarray:
-    x = np.asarray(hashes, dtype=np.int64).astype(np.uint64)
-    with np.errstate(over="ignore"):
-        mixed = (x[None, :] * _MULT[:n, None] + _ADD[:n, None]) >> np.uint64(1)
-    return mixed.min(axis=1).astype(np.int64)
-
-
-def minhash_signature(shingles: Column, n: int) -> Column:
-    """MinHash signature of a set of 64-bit shingle hashes: for each of ``n``
-    multiply-shift hash functions, the least hashed value. Vectorised with
-    NumPy over Arrow batches."""
-    if n > len(_MULT):
+_MULT = _RNG.integers(1, 2**32, size=1024, dtype=np.uint32) | np.uint32(1)
+_ADD = _RNG.integers(0, 2**32, size=1024, dtype=np.uint32)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """Sorted different hashes of the runs of k consecutive words, given by their hashes."""
+    x = np.asarray(words, np.int64).view(np.uint64)
+    n = len(x) - k + 1
+    hashed = x[:n].copy()
+    for i in range(1, k):
+        hashed = (hashed ^ hashed >> np.uint64(31)) * _MIX + x[i:n + i]
+    return np.unique((hashed ^ hashed >> np.uint64(31)) * _MIX)
+
+
+def _buckets(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One bucket per band: a hash of the least values that its ``rows`` hash functions give."""
+    n = bands * rows
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = (short[None, :] * _MULT[:n, None] + _ADD[:n, None]).min(axis=1).astype(np.uint64).reshape(bands, rows)
+    key = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in least.T:
+        key = (key ^ column) * _MIX
+        key ^= key >> np.uint64(31)
+    return key.view(np.int64)
+
+
+def sketch(words: Column, k: int, bands: int, rows: int) -> Column:
+    """(set_key, buckets) of the shingle set of a text, given by the hashes of its words.
+
+    Both are null if the text has fewer than k words. Equal sets have equal keys. For each of ``bands * rows`` multiply-shift hash
+    functions the least hashed shingle is taken; each ``rows`` of them give a bucket.
+    """
+    if bands * rows > len(_MULT):
         raise ValueError(f"at most {len(_MULT)} hash functions")
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sig(col: pd.Series) -> pd.Series:
-        return col.map(lambda h: _signature(h, n))
+    @F.pandas_udf("set_key binary, buckets array<bigint>")
+    def sketched(col: pd.Series) -> pd.DataFrame:
+        keys, buckets = [], []
+        for hashes in col:
+            hashed = _shingle_hashes(hashes, k) if len(hashes) >= k else None
+            keys.append(None if hashed is None else hashlib.blake2b(hashed.tobytes(), digest_size=16).digest())
+            buckets.append(None if hashed is None else _buckets(hashed, bands, rows))
+        return pd.DataFrame({"set_key": keys, "buckets": buckets})
 
-    return sig(shingles)
+    return sketched(words)
 
 
 def near_duplicate_descriptions(postings: DataFrame, threshold: float = 0.8, bands: int = 20,
@@ -144,27 +168,33 @@ def near_duplicate_descriptions(postings: DataFrame, threshold: float = 0.8, ban
     Identical shingle sets are grouped first so that exact copies are paired
     directly and enter the hashing once. A pair with similarity J shares at
     least one band with probability 1 - (1 - J^rows)^bands: 97% at J = 0.8 for
-    the defaults. Every candidate is confirmed with its exact similarity.
+    the defaults. Every candidate is confirmed with its exact similarity, and
+    only candidates have their shingles in a table.
     """
-    shared_dir(postings.sparkSession)
-    # Shingle sets feed three joins; materialise them once (a reliable
-    # checkpoint in the shared folder) instead of re-deriving them per branch.
-    sets = shingle_sets(postings).withColumn("set_key", F.sha2(F.array_join("sh", ","), 256)).checkpoint()
-    n_hash = bands * rows
-    reps = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    sig = reps.select("set_key", minhash_signature(F.col("sh"), n_hash).alias("sig"))
-    banded = sig.select("set_key", F.explode(F.expr(
-        f"transform(sequence(0, {bands - 1}), b -> xxhash64(b, slice(sig, b * {rows} + 1, {rows})))")).alias("bucket"))
-    left, right = banded.alias("l"), banded.alias("r")
-    cand = (left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.set_key") < F.col("r.set_key")))
-            .select(F.col("l.set_key").alias("ka"), F.col("r.set_key").alias("kb")).distinct())
-    shs = reps.select("set_key", "sh")
-    scored = (cand.join(shs.withColumnRenamed("set_key", "ka").withColumnRenamed("sh", "sa"), "ka")
-              .join(shs.withColumnRenamed("set_key", "kb").withColumnRenamed("sh", "sb"), "kb")
-              .select("ka", "kb", (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
-                      .alias("similarity"))
+    spark, k = postings.sparkSession, 5
+    path = scratch_path(spark, "description-sketches")
+    words = F.transform(description_words(F.col("description")), lambda w: F.xxhash64(w))
+    (postings.select("source_id", "description", sketch(words, k, bands, rows).alias("s"))
+     .select("source_id", "description", "s.*").write.parquet(path))
+    stored = spark.read.parquet(path).filter("set_key IS NOT NULL")  # texts of fewer words have none
+    banded = (stored.select("set_key", "buckets").dropDuplicates(["set_key"])
+              .select("set_key", F.explode("buckets").alias("bucket")))
+    # The planner takes arrays for short, so it would send these tables to every
+    # executor through the driver; merge joins keep them where they are.
+    left, right = banded.alias("l").hint("merge"), banded.alias("r")
+    path = scratch_path(spark, "description-candidates")
+    (left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.set_key") < F.col("r.set_key")))
+     .select(F.col("l.set_key").alias("ka"), F.col("r.set_key").alias("kb")).distinct().write.parquet(path))
+    cand = spark.read.parquet(path)
+    wanted = cand.select(F.col("ka").alias("set_key")).union(cand.select("kb")).distinct()
+    sets = (stored.select("set_key", "description").join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
+            .select("set_key", description_words(F.col("description")).alias("w")).select("set_key", shingle_set(F.col("w"), k).alias("sh")))
+    scored = (cand.join(sets.withColumnsRenamed({"set_key": "ka", "sh": "sa"}).hint("merge"), "ka")
+              .join(sets.withColumnsRenamed({"set_key": "kb", "sh": "sb"}).hint("merge"), "kb")
+              .select("ka", "kb", F.size(F.array_intersect("sa", "sb")).alias("both"), (F.size("sa") + F.size("sb")).alias("all"))
+              .select("ka", "kb", (F.col("both") / (F.col("all") - F.col("both"))).alias("similarity"))
               .filter(F.col("similarity") >= threshold))
-    members = sets.select("set_key", "source_id")
+    members = stored.select("set_key", "source_id")
     ma, mb = members.alias("ma"), members.alias("mb")
     across = (scored.join(ma, F.col("ka") == F.col("ma.set_key")).join(mb, F.col("kb") == F.col("mb.set_key"))
               .select(F.least("ma.source_id", "mb.source_id").alias("source_id_a"),

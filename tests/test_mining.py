@@ -2,8 +2,11 @@
 
 import itertools
 import os
+import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from talentflow.operators import duplicates as D
@@ -79,3 +82,19 @@ def test_near_duplicates(spark):
     j = len(sa & sb) / len(sa | sb)
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
     assert got[("a", "c")] == 1.0 and abs(got[("a", "b")] - j) < 1e-9
+
+
+def test_near_duplicates_never_send_shingles_through_the_driver(spark, workdir):
+    # Made-up descriptions, each with a near copy.
+    texts = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(20)]
+    rows = [(f"{side}{i:02d}", t.replace("x30", "x99") if side == "b" else t) for i, t in enumerate(texts) for side in "ab"]
+    spark.createDataFrame(rows, "source_id string, description string").write.parquet(f"{workdir}/postings")
+    plans = []
+    write = DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(self._df), write(self, *a, **k))[1])
+        found = D.near_duplicate_descriptions(spark.read.parquet(f"{workdir}/postings"))
+    assert {(r[0], r[1]) for r in found.collect()} == {(f"a{i:02d}", f"b{i:02d}") for i in range(20)}
+    for frame in (*plans, found):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert not re.findall(r"BroadcastHashJoin \[(?:bucket|k[ab]#\d+\], \[k[ab]).*", plan)
