@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from talentflow.operators import employers, places, roles, salaries, terms
@@ -169,3 +170,16 @@ def test_search_ranks_as_a_plain_scoring(spark, small, workdir):
     found = index.search(spark, spark.createDataFrame([(p,) for p in phrases], "phrase string")).collect()
     assert sorted((r["phrase"], r["rank"], r["source_id"]) for r in found) == sorted(e[:3] for e in expected)
     assert sorted(r["score"] for r in found) == pytest.approx(sorted(e[3] for e in expected), abs=2e-9)
+
+
+def test_search_index_is_written_where_its_postings_are(spark, workdir):
+    # Made-up postings; the last one has no word at all.
+    rows = [("1", "Data Engineer", "data and more data"), ("2", "Baker", None), ("3", "-", "...")]
+    plans, write = [], DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(self._df._jdf.queryExecution().optimizedPlan().toString()), write(self, *a, **k))[1])
+        SearchIndex(workdir).build(spark.createDataFrame(rows, "source_id string, title string, description string"))
+    assert not re.findall("Repartition|Rebalance|Sort |Aggregate", plans[0])
+    entries = {(r["source_id"], r["word"]): (r["length"], r["n"]) for r in spark.read.parquet(os.path.join(workdir, "entries")).collect()}
+    assert entries == {("1", "data"): (6, 3), ("1", "engineer"): (6, 1), ("1", "and"): (6, 1), ("1", "more"): (6, 1), ("2", "baker"): (1, 1)}
+    assert spark.read.parquet(os.path.join(workdir, "totals")).first()[:] == (3, 7 / 3)
