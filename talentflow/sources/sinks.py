@@ -69,13 +69,16 @@ def write_quarantine(rejects: DataFrame, layout: Layout, run_id: str) -> None:
 def write_quarantines(rejects: DataFrame, layout: Layout) -> None:
     """As :func:`write_quarantine`, for several runs named by ``run_id``.
 
-    A run that writes its rejects again, after a stop, replaces them.
+    A run that writes its rejects again, after a stop, replaces them. The rejects
+    of a batch come together first, or each task would add a file to each folder.
+    The number of tasks is given, as opening many folders takes longer than their few rows.
     """
     out = rejects.select("run_id", "batch", "source_id", "title", "failure_reasons",
                          F.current_timestamp().alias("quarantined_at"),
                          F.to_json("raw_record").alias("raw_record"),
                          "file_name", "country_code", "page_number", "fetched_at", "position")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch")
+    tasks = int(rejects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartition(tasks, "run_id", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch")
      .json(layout.quarantine))
 
 
@@ -95,8 +98,10 @@ def append_staging_batches(rows: DataFrame, layout: Layout, first_id: DataFrame)
     wholly visible or absent, and a re-run's anti-join sees exactly the
     committed rows.
     """
-    ordered = rows.orderBy("arrival")
-    with_ids = ordered.crossJoin(F.broadcast(first_id)).withColumn(
+    # Sorted after the join, as the optimizer drops a sort before one. Tasks then hold
+    # rows of few batches, and write few files.
+    ordered = rows.crossJoin(F.broadcast(first_id)).orderBy("arrival")
+    with_ids = ordered.withColumn(
         "id", F.col("base") + F.monotonically_increasing_id() + F.lit(1))
     out = with_ids.select(*[F.col(f.name).cast(f.dataType) for f in STAGING_SCHEMA.fields])
     out.write.mode("append").partitionBy("pull_batch_id").parquet(layout.staging_folder(rows.sparkSession))

@@ -189,3 +189,23 @@ def test_reports_over_stored_marts_equal_derived(spark, sf001, workdir):
                    R.skill_explorer, S.salary_percentiles_by_skill, S.skill_share_by_country,
                    Q.referential_integrity):
         assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(derived).collect())), report
+
+
+def test_batches_written_together_have_few_files_and_ids_by_arrival(spark, workdir):
+    from talentflow.sources import sinks
+    from talentflow.sources.layout import STAGING_SCHEMA, Layout
+    layout = Layout(root=workdir)
+    number = F.col("n")
+    rows = (spark.range(400).withColumnRenamed("id", "n").repartition(8, F.xxhash64("n"))
+            .select(F.struct(number).alias("arrival"), F.format_string("day-%02d", F.floor(number / 20)).alias("pull_batch_id"), number.cast("string").alias("source_id"),
+                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA if f.name not in ("id", "pull_batch_id", "source_id")]))
+    sinks.append_staging_batches(rows, layout, spark.range(1).select(F.lit(7).alias("base")))
+    stored = spark.read.parquet(layout.staging_folder(spark))
+    assert [int(r["source_id"]) for r in stored.orderBy("id").collect()] == list(range(400))
+    assert len(stored.inputFiles()) <= 20 + 4  # 20 batches over the session's four partitions
+    # Made-up rejects of 20 landed files, spread over all partitions.
+    rejects = rows.select(F.lit("r").alias("run_id"), F.col("pull_batch_id").alias("batch"), "source_id", "title", F.array().alias("failure_reasons"),
+                          F.struct("source_id").alias("raw_record"), *[F.lit(None).cast("string").alias(c) for c in ("file_name", "country_code", "page_number", "fetched_at", "position")])
+    sinks.write_quarantines(rejects, layout)
+    quarantined = spark.read.json(layout.quarantine)
+    assert quarantined.count() == 400 and len(quarantined.inputFiles()) == 20
