@@ -14,18 +14,25 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh3_64_digest
 
 from talentflow.llm.batches import limit_batch_bytes
 from talentflow.operators.duplicates import connected_components
 from talentflow.session import scratch_path
 
 #: Characters in a shingle; signature values in a band; bands. Lines with a
-#: similarity of 0.8 share one of nine bands of four in 99 of 100 cases.
+#: similarity of 0.8 share one of 14 bands of five in 996 of 1000 cases.
 SHINGLE = 6
-BAND = 4
-BANDS = 9
+BAND = 5
+BANDS = 14
+#: Parts that band keys are dealt into, a power of two. Each part is sorted in memory.
+PARTS = 256
+#: Characters of blank lines.
+BLANK = " \t\x0b\f\r"
 #: Lines in a block; two blocks are compared at once.
 BLOCK = 256
 #: Bits of the filter that finds candidate lines again (8 MB).
@@ -47,9 +54,10 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer((fill.join(lines) + fill).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     n = len(points) - SHINGLE + 1
     hashed = points[:n] * _POWERS[0]
+    step = np.empty_like(hashed)
     for i in range(1, SHINGLE):
-        hashed += points[i:n + i] * _POWERS[i]
-    hashed ^= hashed >> np.uint64(29)
+        hashed += np.multiply(points[i:n + i], _POWERS[i], out=step)
+    hashed ^= np.right_shift(hashed, np.uint64(29), out=step)
     hashed *= _MIX
     return hashed, np.cumsum(size + SHINGLE - 1) - (size + SHINGLE - 1)
 
@@ -58,11 +66,11 @@ def band_keys(lines: list[str]) -> np.ndarray:
     """One row of ``BANDS`` keys for each (non-empty) line."""
     hashed, starts = shingle_hashes(lines)
     short = (hashed >> np.uint64(32)).astype(np.uint32)
-    keys = np.empty((len(lines), BANDS), np.uint64)
+    keys, mixed = np.empty((len(lines), BANDS), np.uint64), np.empty_like(short)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, np.uint64)
         for factor in _FACTORS[band * BAND:(band + 1) * BAND]:
-            key = (key ^ np.minimum.reduceat(short * factor, starts)) * _MIX
+            key = (key ^ np.minimum.reduceat(np.multiply(short, factor, out=mixed), starts)) * _MIX
             key ^= key >> np.uint64(31)
         keys[:, band] = key
     return keys
@@ -142,46 +150,75 @@ def joining_links(lines: list[str], joined: np.ndarray, threshold: float) -> lis
     return links
 
 
-def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
+def _lines(docs: DataFrame, text: str, key: str, least_signed: int | None = None) -> DataFrame:
     """(key, same, line_no, line, h): lines that are not blank, with their hash.
 
     Case and outer spaces do not count, as boilerplate is often set in capitals
     or indented. ``same`` tells rows apart that share a key but not the text.
+    With ``least_signed``, the band keys of lines of so many characters come
+    instead of the lines, once in a task.
     """
-    return (docs.filter(F.col(key).isNotNull())
-            .select(F.col(key).alias("key"), F.xxhash64(text).alias("same"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-            .filter(F.col("line").rlike(r"\S"))
-            .withColumn("line", F.lower(F.trim("line")))
-            .withColumn("h", F.xxhash64("line")))
-
+    limit_batch_bytes()
+    texts = (docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(key).alias("key"), F.xxhash64(text).alias("same"), F.col(text).cast("binary").alias("text")))
+    last = "bands array<bigint>" if least_signed is not None else "line string"
+    schema = T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL(f"line_no int, h bigint, {last}").fields])
 
-def _banded(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(band, h): the band keys of each line new to this task."""
-    seen: set[int] = set()
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            at, numbers, lines = [], [], []
+            for i, whole in enumerate(batch.column("text").to_pylist()):
+                for n, line in enumerate(whole.decode("utf-8", "replace").split("\n")):
+                    if line.strip(BLANK):
+                        at.append(i)
+                        numbers.append(n)
+                        lines.append(line.strip(" ").lower())
+            h = np.frombuffer(b"".join(xxh3_64_digest(x.encode()) for x in lines), np.int64)
+            if len(seen) > 500_000:
+                seen.clear()
+            values = pa.array(lines, pa.string()) if least_signed is None else _new_bands(lines, h, seen, least_signed)
+            at = pa.array(at, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(at), batch.column("same").take(at), pa.array(numbers, pa.int32()),
+                                              pa.array(h), values], schema.names)
+
+    return texts.mapInArrow(cut, schema)
+
+
+def _new_bands(lines: list[str], h: np.ndarray, seen: set[int], least: int) -> pa.Array:
+    """The band keys of each line of ``least`` characters whose hash was not ``seen`` yet, null for the others."""
+    new = []
+    for i, x in enumerate(h.tolist()):
+        if x not in seen and len(lines[i]) >= least:
+            seen.add(x)
+            new.append(i)
+    keys = [band_keys([lines[i] for i in new[k:k + 200]]) for k in range(0, len(new), 200)]
+    place = np.full(len(lines), -1)
+    place[new] = np.arange(len(new))
+    values = pa.array(np.concatenate([np.zeros((0, BANDS), np.uint64), *keys]).view(np.int64).ravel())
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(new) + 1, dtype=np.int32) * BANDS), values)
+    return lists.take(pa.array(place, mask=place < 0))
+
+
+def _dealt(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(part, bands, lines): the band keys of many lines, dealt into parts by key, each with the hash of its line."""
     for batch in batches:
-        batch = batch.drop_duplicates("h")
-        batch = batch[~batch["h"].isin(seen)] if seen else batch
-        if len(seen) > 500_000:
-            seen.clear()
-        seen.update(batch["h"].tolist())
         if len(batch):
-            lines = batch["line"].tolist()
-            keys = np.concatenate([band_keys(lines[i:i + 200]) for i in range(0, len(lines), 200)]).view(np.int64)
-            yield pd.DataFrame({"band": keys.ravel(), "h": np.repeat(batch["h"].to_numpy(), BANDS)})
+            bands, lines = np.concatenate(batch["bands"].tolist()), np.repeat(batch["h"].to_numpy(), BANDS)
+            parts = bands & (PARTS - 1)
+            order = np.argsort(parts, kind="stable")
+            found, starts = np.unique(parts[order], return_index=True)
+            yield pd.DataFrame({"part": found, "bands": np.split(bands[order], starts[1:]), "lines": np.split(lines[order], starts[1:])})
 
 
-def _met(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidates from rows sorted by (band, h): the first line of a band as ``a`` with each other."""
-    band = first = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        bands, lines = batch["band"].to_numpy(), batch["h"].to_numpy()
-        fresh = np.append(band is None or bands[0] != band, bands[1:] != bands[:-1])
-        leads = np.maximum.accumulate(np.where(fresh, np.arange(len(bands)), -1))
-        lead = np.where(leads < 0, first if first is not None else 0, lines[leads])
-        band, first = bands[-1], lead[-1]
-        yield pd.DataFrame({"a": lead, "b": lines})[lead != lines].drop_duplicates()
+def _met(part: pd.DataFrame) -> pd.DataFrame:
+    """Candidates from all band keys of a part: the least line of a band as ``a`` with each other."""
+    bands, lines = np.concatenate(part["bands"].tolist()), np.concatenate(part["lines"].tolist())
+    order = np.argsort(bands)
+    bands, lines = bands[order], lines[order]
+    starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+    lead = np.repeat(np.minimum.reduceat(lines, starts), np.diff(np.append(starts, len(bands))))
+    return pd.DataFrame({"a": lead, "b": lines})[lead != lines].drop_duplicates()
 
 
 def _in_filter(wanted: DataFrame) -> Column:
@@ -239,18 +276,17 @@ def _links_among(tried: DataFrame, texts: DataFrame, threshold: float) -> DataFr
     return rows.mapInPandas(link, "a long, b long")
 
 
-def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_lines(signed: DataFrame, lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(a, b): hashes of different lines with a similarity of ``threshold`` or more.
 
-    The links join all lines that are connected by such pairs within bands,
-    without a row for each pair.
+    ``signed`` has the band keys of each line in ``lines``. The links join all
+    lines that are connected by such pairs within bands, without a row for each
+    pair.
     """
     spark = lines.sparkSession
-    limit_batch_bytes()
     path = scratch_path(spark, "line-candidates")
-    met = (lines.select("h", "line").mapInPandas(_banded, "band long, h long").repartition("band")
-           .sortWithinPartitions("band", "h").mapInPandas(_met, "a long, b long").distinct())
-    met.write.parquet(path)
+    (signed.filter("bands IS NOT NULL").select("h", "bands").mapInPandas(_dealt, "part long, bands array<bigint>, lines array<bigint>")
+     .groupBy("part").applyInPandas(_met, "a long, b long").distinct().write.parquet(path))
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
     path = scratch_path(spark, "candidate-texts")
@@ -270,24 +306,33 @@ def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     return tried.filter("similar").select("a", "b").union(_links_among(tried, texts, threshold))
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars: int = 40, text: str = "text",
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """(src, dst): links that join the same lines as links (a, b), but hardly more than one for each line.
+
+    A line met with several others, mostly the same few, is linked with the
+    least of them, and so are the others.
+    """
+    met = links.groupBy("b").agg(F.min("a").alias("dst"), F.collect_set("a").alias("others"))
+    return met.select(F.explode(F.array_append("others", F.col("b"))).alias("src"), "dst").filter("src != dst").distinct()
+
+
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars: int = 0, text: str = "text",
                         key: str = "doc_id") -> DataFrame:
     """The rows with repeated lines cut from the text, and ``lines_removed``.
 
-    Of equal and similar lines the first by key, then line number, stays. Lines under ``least_chars`` characters go only
-    if they equal another, as one changed sign may turn their meaning. Blank
+    Of equal and similar lines the first by key, then line number, stays. If ``least_chars`` is given, shorter
+    lines go only if they equal another. Blank
     lines and rows with a null key or text are left alone. Equal rows count as
     one. An own column ``lines_removed`` is replaced.
     """
     spark = docs.sparkSession
     own = [c for c in docs.columns if c != "lines_removed"]
-    lines = _lines(docs, text, key)
     path = scratch_path(spark, "lines")
-    lines.select("key", "same", "line_no", "h").write.parquet(path)
-    places = spark.read.parquet(path)
+    _lines(docs, text, key, least_chars).write.parquet(path)
+    signed = spark.read.parquet(path)
+    places = signed.drop("bands")
     links = scratch_path(spark, "line-links")  # stored, as similarities are costly and links are read from both ends
-    long_lines = lines.filter(F.length("line") >= least_chars)
-    similar_lines(long_lines, threshold).select(F.col("a").alias("src"), F.col("b").alias("dst")).write.parquet(links)
+    _fewer_links(similar_lines(signed, _lines(docs, text, key).select("h", "line"), threshold)).write.parquet(links)
     labels = connected_components(spark.read.parquet(links))
     at = F.struct("key", "same", "line_no")
     path = scratch_path(spark, "distinct-lines")

@@ -69,6 +69,13 @@ def test_short_lines_go_if_equal(spark):
     assert out == {1: ("Page 1\n\nCC BY 4.0", 0), 2: ("Page 2\n", 1), 3: ("  \n版权所有\n  ", 1)}
 
 
+def test_short_lines_go_if_similar(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved\nOne"), (2, "© All rights reserved\nTwo")], "doc_id long, text string")
+    cut = lambda **options: {r["doc_id"]: r["text"] for r in linededup.drop_repeated_lines(docs, **options).collect()}
+    assert cut() == {1: "All rights reserved\nOne", 2: "Two"}
+    assert cut(least_chars=40) == {1: "All rights reserved\nOne", 2: "© All rights reserved\nTwo"}
+
+
 def test_case_and_outer_spaces_do_not_count(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\nOne"), (2, "  ALL RIGHTS RESERVED. \n  Two")], "doc_id long, text string")
     out = {r["doc_id"]: r["text"] for r in linededup.drop_repeated_lines(docs).collect()}
