@@ -8,7 +8,6 @@ pulling the estimates.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -44,11 +43,11 @@ def estimate(disclosed: DataFrame, wanted: DataFrame) -> DataFrame:
     ratio: Column = F.lit(0.0)
     rows = with_usual(wanted)
     if learned.limit(2).count() == 2:
-        fitted = Pipeline(stages=[
-            CountVectorizer(inputCol="skills", outputCol="features", binary=True, minDF=MIN_POSTINGS, vocabSize=MOST_SKILLS),
-            LinearRegression(labelCol="ratio", loss="huber", regParam=1e-4, standardization=False, maxIter=50),
-        ]).fit(learned)
-        rows, ratio = fitted.transform(rows), F.col("prediction")
+        words = CountVectorizer(inputCol="skills", outputCol="features", binary=True, minDF=MIN_POSTINGS, vocabSize=MOST_SKILLS).fit(learned)
+        if words.vocabulary:  # few postings may have no skill that is common enough
+            fitted = (LinearRegression(labelCol="ratio", loss="huber", regParam=1e-4, standardization=False, maxIter=50)
+                      .fit(words.transform(learned)))
+            rows, ratio = fitted.transform(words.transform(rows)), F.col("prediction")
     value = F.least(F.greatest(F.col("usual") * F.exp(ratio), F.col("least")), F.col("most"))
     return rows.select(*wanted.columns, value.alias("estimate"))
 

@@ -47,6 +47,13 @@ def test_hidden_salaries_are_estimated_about_as_well_as_by_country(spark, raw):
     assert len(off) > 500 and error(found.get) <= 1.15 * error(lambda k: np.median(usual[truth[k][0]]))
 
 
+def test_without_common_skills_the_country_decides(spark):
+    schema = "source_id string, country string, skills array<string>, midpoint double"
+    disclosed = spark.createDataFrame([("a", "UK", ["sql"], 10.0), ("b", "UK", ["git"], 30.0), ("c", "US", [], 50.0)], schema)
+    wanted = spark.createDataFrame([("d", "UK", ["sql"], None), ("e", "US", None, None)], schema)
+    assert {r["source_id"]: r["estimate"] for r in salaries.estimate(disclosed, wanted).collect()} == {"d": 20.0, "e": 50.0}
+
+
 def test_estimates_follow_the_pay_of_a_skill(spark, raw, workdir):
     mentions = Counter(s for r in current_postings(raw).select("extracted_skills").collect() for s in skills_of(r))
     top = mentions.most_common(1)[0][0]
