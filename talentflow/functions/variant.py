@@ -18,11 +18,11 @@ def type_of(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(type_of(v) == F.lit("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(type_of(v) == F.lit("STRING"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 
 
 def is_null_or_absent(v: Column) -> Column:

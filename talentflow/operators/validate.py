@@ -48,15 +48,18 @@ def validate_records(records: DataFrame, record_col: str = "record") -> DataFram
         "_created": V.string_or_null(V.field(rec, "$.created")),
     })
     created = F.col("_created")
-    reasons = F.array_compact(F.array(
-        F.when(_blank(F.col("_id")), F.lit(REASON_ID)),
-        F.when(_blank(F.col("_title")), F.lit(REASON_TITLE)),
-        F.when(~F.col("_company_obj"), F.lit(REASON_COMPANY))
-         .when(_blank(F.col("_name")), F.lit(REASON_COMPANY_NAME)),
-        F.when(_blank(created), F.lit(REASON_CREATED))
+    # Each rule gives an array of one reason, or NULL. Joining these keeps the rules
+    # compiled; inside array_compact() they would be interpreted.
+    broken = [
+        F.when(_blank(F.col("_id")), F.array(F.lit(REASON_ID))),
+        F.when(_blank(F.col("_title")), F.array(F.lit(REASON_TITLE))),
+        F.when(~F.col("_company_obj"), F.array(F.lit(REASON_COMPANY)))
+         .when(_blank(F.col("_name")), F.array(F.lit(REASON_COMPANY_NAME))),
+        F.when(_blank(created), F.array(F.lit(REASON_CREATED)))
          .when(iso_wall_clock(created).isNull(),
-               F.concat(F.lit(REASON_DATE_PREFIX), created, F.lit("'"))),
-    ))
+               F.array(F.concat(F.lit(REASON_DATE_PREFIX), created, F.lit("'")))),
+    ]
+    reasons = F.concat(*[F.coalesce(b, F.array().cast("array<string>")) for b in broken])
     failure_reasons = F.when(F.col("_obj"), reasons).otherwise(F.array(F.lit(REASON_NOT_OBJECT)))
     return (fields
             .withColumn("source_id", F.when(F.col("_obj"), strip_ws(F.col("_id"))))

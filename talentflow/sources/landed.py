@@ -23,9 +23,9 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates()
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with the body parsed to VARIANT (``doc``; NULL when the
-    body is not valid JSON).
+def _marked_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages with ``_marked``: a VARIANT array of the body's value and
+    a mark, NULL when the body is not valid JSON.
 
     The parser stops at the end of the first value. The body is therefore read
     as the first of two elements of an array: only if the second is the mark
@@ -36,10 +36,16 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = uuid.uuid4().hex
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{mark}"]')))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    whole = (F.size(parts) == 2) & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.lit(False))
-    return (distinct_pages(pages).withColumn("_parts", F.when(whole, parts))
-            .withColumn("doc", F.try_element_at("_parts", F.lit(1))).drop("_parts"))
+    # A projection of its own, so that each body is parsed once.
+    parsed = distinct_pages(pages).withColumn("_wrapped", wrapped)
+    whole = F.try_variant_get("_wrapped", "$[1]", "string") == mark
+    return parsed.withColumn("_marked", F.when(whole, F.col("_wrapped"))).drop("_wrapped")
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages with the body parsed to VARIANT (``doc``; NULL when the
+    body is not valid JSON)."""
+    return _marked_pages(pages).withColumn("doc", F.try_variant_get("_marked", "$[0]", "variant")).drop("_marked")
 
 
 def scan_landed_records(pages: DataFrame) -> DataFrame:
@@ -50,12 +56,12 @@ def scan_landed_records(pages: DataFrame) -> DataFrame:
     other JSON values and invalid JSON yield nothing. ``position`` is the
     0-based index; ``record`` the element as VARIANT, JSON null included.
     """
-    parsed = parsed_pages(pages)
+    # Taken from the parsed body directly: a VARIANT of the whole body would be one more copy of it.
     elements = F.coalesce(
-        F.try_variant_get("doc", "$.results", "array<variant>"),
-        F.try_variant_get("doc", "$", "array<variant>"),
+        F.try_variant_get("_marked", "$[0].results", "array<variant>"),
+        F.try_variant_get("_marked", "$[0]", "array<variant>"),
     )
-    return parsed.select(
+    return _marked_pages(pages).select(
         "file_name", "country_code", "page_number", "fetched_at", "query_term", "pull_date",
         F.posexplode(elements).alias("position", "record"),
     ).select(*RECORD_KEY, "query_term", "pull_date", "record")

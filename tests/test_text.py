@@ -37,6 +37,20 @@ def test_whitespace(spark):
     assert one(spark, collapse_ws, " a    b ") == "a b"
 
 
+def test_every_whitespace_character(spark):
+    chars = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    blank = {r["c"] for r in df.filter(collapse_ws(F.col("c")) == "").collect()}
+    assert blank == {c for c in chars if c.isspace()}
+
+
+def test_tagging_folds_letters(spark):
+    # The long s, the Kelvin sign and the dotted capital I match s, k and i, as in any case-insensitive search.
+    tags = lambda c: Taxonomy.default().tag(c, Taxonomy.fold(c))["skill"]
+    assert one(spark, tags, "\u017fQL, \u212aafka and G\u0130T or java") == ["sql", "java", "kafka", "git"]
+    assert one(spark, tags, None) == []
+
+
 @pytest.mark.parametrize("raw, expected", [
     ("stoke-on-trent", "Stoke-On-Trent"), ("at&t", "At&T"), ("power bi", "Power Bi"), ("sql", "Sql"),
     ("3m company", "3m Company"), ("MIXED case", "Mixed Case"), ("", ""),
