@@ -3,8 +3,8 @@ near-identical descriptions.
 
 Groups are formed by aggregation and joined back (a hot group is reduced
 map-side and split by adaptive skew handling), never by pairing all members.
-Connected components use label propagation with pointer jumping over star
-edges (each member linked to its group's least id). Near-duplicates use
+Connected components merge linked members round by round, over star edges (each
+member linked to its group's least id). Near-duplicates use
 MinHash signatures with banded locality-sensitive hashing; candidate pairs
 are confirmed with the exact Jaccard similarity of their shingle sets.
 """
@@ -50,35 +50,52 @@ def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
             .select(F.col("source_id").alias("src"), F.col("root").alias("dst")))
 
 
+#: Rounds of the search for components that prefer the least vertex; later ones go by hash.
+ORDERED_ROUNDS = 2
+
+
+def _merge_near(edges: DataFrame, seed: int | None) -> tuple[DataFrame, DataFrame]:
+    """(v, near): a vertex of its component that stands for each vertex, and the edges left between those.
+
+    It is the first neighbour's first neighbour, by value or, with a ``seed``,
+    by hash. A vertex counts as its own neighbour.
+    """
+    place = lambda c: F.col(c) if seed is None else F.xxhash64(F.lit(seed), c)
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    first = (both.groupBy(F.col("src").alias("v")).agg(F.min_by("dst", place("dst")).alias("near"))
+             .select("v", F.when(place("near") < place("v"), F.col("near")).otherwise(F.col("v")).alias("near")))
+    near = (first.join(first.select(F.col("v").alias("near"), F.col("near").alias("next")), "near")
+            .select("v", F.col("next").alias("near")).checkpoint())
+    left = (edges.join(near.select(F.col("v").alias("src"), F.col("near").alias("a")), "src")
+            .join(near.select(F.col("v").alias("dst"), F.col("near").alias("b")), "dst").filter("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct().checkpoint())
+    return near, left
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected edge list (src, dst) with the least
     vertex of its component.
 
-    Each round propagates the least label across edges, then jumps every
-    label to its label's label, and checkpoints to cut the lineage. Rounds
-    repeat until no label changes; labels only decrease, so this terminates.
+    Each round merges vertices with a near one and goes on with the edges
+    between merged ones, until none is left. Finished components take no part
+    in later rounds. The first rounds prefer the least vertex, which finishes
+    stars; the others use a new random order each, which also leaves only a
+    part of long chains. So all rounds together handle a few times the rows of
+    the first, however many there are.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = (both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-              .checkpoint())
-    while True:
-        spread = (both.join(labels.withColumnRenamed("v", "src"), "src")
-                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("incoming")))
-        stepped = (labels.join(spread, "v", "left")
-                   .select("v", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("incoming", "label")).alias("label")))
-        parent = stepped.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        # Each round's labels are written to the shared folder, which also
-        # cuts the lineage; the change test reads them back, not recomputes.
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("v", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        labels = jumped.select("v", "label")
-        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
+    shared_dir(edges.sparkSession)
+    left, merged = edges.select("src", "dst").checkpoint(), []
+    while not merged or not left.isEmpty():
+        near, left = _merge_near(left, None if len(merged) < ORDERED_ROUNDS else len(merged))
+        merged.append(near)
+    labels = merged.pop()
+    while merged:
+        if len(merged) == ORDERED_ROUNDS:  # merged by hash, so any vertex may stand for the component
+            labels = labels.checkpoint()
+            labels = labels.join(labels.groupBy("near").agg(F.min("v").alias("least")), "near").select("v", F.col("least").alias("near"))
+        labels = (merged.pop().join(labels.select(F.col("v").alias("near"), F.col("near").alias("last")), "near", "left")
+                  .select("v", F.coalesce("last", "near").alias("near")))
+    return labels.withColumnRenamed("near", "label").checkpoint()
 
 
 def duplicate_posting_clusters(postings: DataFrame, min_description: int = 200) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import re
 from collections import Counter
 
@@ -69,6 +70,29 @@ def test_clusters_follow_chains(spark):
     assert got == {"1": ("1", 4), "2": ("1", 4), "3": ("1", 4), "4": ("1", 4), "6": ("6", 2), "7": ("6", 2)}
 
 
+def test_finished_components_take_no_part_in_later_rounds(spark, monkeypatch):
+    rng = random.Random(5)
+    chain = [(i, i + 1) for i in range(200)]
+    pairs = [(i, i + 1) for i in range(1000, 7000, 2)]
+    tangle = [(rng.randrange(8000, 8300), rng.randrange(8000, 8300)) for _ in range(200)]
+    edges = [rng.choice([(a, b), (b, a)]) for a, b in chain + pairs + tangle]
+    least = {v: v for e in edges for v in e}
+    while any(least[a] != least[b] for a, b in edges):
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    df, stored = spark.createDataFrame(edges, "src long, dst long"), []
+    store = type(df).checkpoint
+
+    def counted(self, *args):
+        out = store(self, *args)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(df), "checkpoint", counted)
+    assert {r["v"]: r["label"] for r in D.connected_components(df).collect()} == least
+    assert sum(stored) < 4 * len(least)
+
+
 def test_near_duplicates(spark):
     # Made-up descriptions: b is a with one word changed, c is a copy of a,
     # d is unrelated.
